@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ringdex.operators import changes as ch
-from ringdex.operators import loader, registry as reg, store as st
+from ringdex.operators import graph, loader, molfiles, registry as reg, store as st
 from ringdex.session import scratch_path
 from ringdex.sources import catalogue as cat
 from ringdex.sources import registry as src
@@ -205,3 +205,55 @@ def late_change_report(spark, tables_dir):
 
 def stale_index_rows(spark, tables_dir):
     return ch.stale_index_rows(_t(spark, tables_dir, "fragment_store"), _t(spark, tables_dir, "registry_changes"))
+
+
+# Structure text: SMILES and molfiles
+
+def structure_validity(spark, tables_dir):
+    """Each registry row's structure classified as missing, invalid or valid SMILES."""
+    return graph.validity(_t(spark, tables_dir, "sample_registry"))
+
+
+def smiles_atoms(spark, tables_dir):
+    """One row per atom of each distinct valid registry SMILES."""
+    return graph.atom_rows(_t(spark, tables_dir, "sample_registry"))
+
+
+def smiles_bonds(spark, tables_dir):
+    """One row per bond of each distinct valid registry SMILES."""
+    return graph.bond_rows(_t(spark, tables_dir, "sample_registry"))
+
+
+def molecular_formula(spark, tables_dir):
+    """Hill-order molecular formula of every registry row."""
+    return graph.formulas(_t(spark, tables_dir, "sample_registry"))
+
+
+def structure_size(spark, tables_dir):
+    """Atom, bond, component, ring and charge counts per distinct valid structure."""
+    return graph.sizes(_t(spark, tables_dir, "sample_registry"))
+
+
+def element_census(spark, tables_dir):
+    """Elements of the registry's distinct valid structures."""
+    return graph.element_census(_t(spark, tables_dir, "sample_registry"))
+
+
+def counterion_census(spark, tables_dir):
+    """Counter-ions and solvents beside the main component."""
+    return graph.counterion_census(_t(spark, tables_dir, "sample_registry"))
+
+
+def molfile_validity(spark, tables_dir):
+    """Each catalogue molfile classified as missing, invalid or ok V2000."""
+    return molfiles.validity(_t(spark, tables_dir, "compound_structures"))
+
+
+def molfile_atoms(spark, tables_dir):
+    """One row per atom line of each valid catalogue molfile."""
+    return molfiles.atom_rows(_t(spark, tables_dir, "compound_structures"))
+
+
+def molfile_bonds(spark, tables_dir):
+    """One row per bond line of each valid catalogue molfile."""
+    return molfiles.bond_rows(_t(spark, tables_dir, "compound_structures"))
