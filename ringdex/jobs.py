@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringdex.operators import changes as ch
 from ringdex.operators import graph, loader, molfiles, registry as reg, store as st
+from ringdex.plans import indexing
 from ringdex.session import scratch_path
 from ringdex.sources import catalogue as cat
 from ringdex.sources import registry as src
@@ -257,3 +259,73 @@ def molfile_atoms(spark, tables_dir):
 def molfile_bonds(spark, tables_dir):
     """One row per bond line of each valid catalogue molfile."""
     return molfiles.bond_rows(_t(spark, tables_dir, "compound_structures"))
+
+
+# Indexing runs
+
+def _annotated_registry(spark, tables_dir):
+    return indexing.annotate(src.structures(_t(spark, tables_dir, "sample_registry")))
+
+
+def annotate_structures(spark, tables_dir):
+    """Registry structures annotated with five keys, a fragment map and a status."""
+    return _annotated_registry(spark, tables_dir)
+
+
+def fragment_table(spark, tables_dir):
+    """Registry structures to the fragment table: one row per structure and fragment key."""
+    return indexing.fragment_table(_annotated_registry(spark, tables_dir))
+
+
+def status_report(spark, tables_dir):
+    """Registry structures per indexing outcome."""
+    return indexing.status_report(_annotated_registry(spark, tables_dir))
+
+
+def raw_hash(spark, tables_dir):
+    """H5 of every registry structure as given."""
+    return indexing.raw_hashes(src.structures(_t(spark, tables_dir, "sample_registry")))
+
+
+def layered_hashes(spark, tables_dir):
+    """H1..H4 of every registry structure after standardization."""
+    return indexing.structure_keys(src.structures(_t(spark, tables_dir, "sample_registry")))
+
+
+def standardize(spark, tables_dir):
+    """What standardization does to each distinct registry structure."""
+    return indexing.standardization_report(src.structures(_t(spark, tables_dir, "sample_registry")))
+
+
+def enumerate_fragments(spark, tables_dir):
+    """Ring-scaffold fragments of each distinct registry structure, mapped to parent atoms."""
+    return indexing.fragments_by_text(src.structures(_t(spark, tables_dir, "sample_registry")))
+
+
+def registry_fragment_export(spark, tables_dir):
+    """Whole registry run: fragment table written as TSV part files, with run counts."""
+    return indexing.export(_annotated_registry(spark, tables_dir), scratch_path(spark, "registry_fragments"))
+
+
+def catalogue_fragment_export(spark, tables_dir):
+    """Whole catalogue run: molfiles with public IDs indexed and written as TSV, with run counts."""
+    structures = cat.structures(_t(spark, tables_dir, "compound_structures"), _t(spark, tables_dir, "id_lookup"))
+    annotated = indexing.annotate(structures.select("STRUCTURE", "STRUC_ID"), kind="molfile")
+    return indexing.export(annotated, scratch_path(spark, "catalogue_fragments"))
+
+
+def id_list_fragment_export(spark, tables_dir):
+    """Whole ID-list run: requested IDs resolved (misses kept as ID-only rows), indexed and written."""
+    resolved = src.lookup(_t(spark, tables_dir, "sample_id_lines"), _t(spark, tables_dir, "sample_registry"))
+    annotated = indexing.annotate(resolved.select("STRUCTURE", "STRUC_ID"))
+    return indexing.export(annotated, scratch_path(spark, "id_list_fragments"))
+
+
+def registry_catalogue_overlap(spark, tables_dir):
+    """Registry samples and catalogue compounds that standardize to the same structure (equal H4)."""
+    reg_keys = indexing.structure_keys(src.structures(_t(spark, tables_dir, "sample_registry")))
+    cat_structs = cat.structures(_t(spark, tables_dir, "compound_structures"), _t(spark, tables_dir, "id_lookup"))
+    cat_keys = indexing.structure_keys(cat_structs.select("STRUCTURE", "STRUC_ID"), kind="molfile")
+    left = reg_keys.where("H4 IS NOT NULL").select(F.col("STRUC_ID").alias("sample_id"), "H4").distinct()
+    right = cat_keys.where("H4 IS NOT NULL").select(F.col("STRUC_ID").alias("public_id"), "H4").distinct()
+    return left.join(right, "H4").select("sample_id", "public_id", "H4")
