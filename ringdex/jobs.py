@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringdex.operators import changes as ch
-from ringdex.operators import graph, loader, molfiles, registry as reg, store as st
+from ringdex.operators import graph, loader, molfiles, registry as reg, sketches, store as st
 from ringdex.plans import indexing
 from ringdex.session import scratch_path
+from ringdex.sources.tables import SCHEMAS
+from ringdex.streaming import changes as streams
 from ringdex.sources import catalogue as cat
 from ringdex.sources import registry as src
 from ringdex.sources.tables import read_table
@@ -329,3 +331,44 @@ def registry_catalogue_overlap(spark, tables_dir):
     left = reg_keys.where("H4 IS NOT NULL").select(F.col("STRUC_ID").alias("sample_id"), "H4").distinct()
     right = cat_keys.where("H4 IS NOT NULL").select(F.col("STRUC_ID").alias("public_id"), "H4").distinct()
     return left.join(right, "H4").select("sample_id", "public_id", "H4")
+
+
+# Streams
+
+def change_feed_dedupe(spark, tables_dir):
+    """The change feed as a stream, each change appended once to a cleaned change table."""
+    out, ck = scratch_path(spark, "changes_clean"), scratch_path(spark, "changes_clean_ck")
+    streams.dedupe_changes(streams.change_stream(spark, tables_dir, "registry_changes.parquet"), out, ck)
+    return spark.read.schema(SCHEMAS["registry_changes"]).parquet(out)
+
+
+def change_counts_hourly(spark, tables_dir):
+    """Changes per UTC hour and operation, counted over the change stream."""
+    out, ck = scratch_path(spark, "change_counts"), scratch_path(spark, "change_counts_ck")
+    streams.hourly_counts(streams.change_stream(spark, tables_dir, "registry_changes.parquet"), out, ck)
+    return spark.read.parquet(out)
+
+
+def registry_change_apply(spark, tables_dir):
+    """The registry after applying the change stream as upserts and deletes."""
+    table, ck = scratch_path(spark, "registry_current"), scratch_path(spark, "registry_current_ck")
+    streams.create_registry_table(_t(spark, tables_dir, "sample_registry"), table)
+    streams.apply_stream(streams.change_stream(spark, tables_dir, "registry_changes.parquet"), table, ck)
+    return streams.read_registry_table(spark, table)
+
+
+# Approximate and graph reports
+
+def approx_fragment_heavy_hitters(spark, tables_dir):
+    """Fragment keys holding at least 1% of fragment rows, from a bounded-memory one-pass summary."""
+    return sketches.heavy_hitters(_t(spark, tables_dir, "fragment_store"))
+
+
+def approx_similar_structures(spark, tables_dir):
+    """Up to ten near neighbours per structure by fragment-set Jaccard, via MinHash LSH."""
+    return sketches.similar_structures(_t(spark, tables_dir, "fragment_store"))
+
+
+def scaffold_clusters(spark, tables_dir):
+    """Connected components of ids sharing not overly common fragment keys."""
+    return sketches.scaffold_clusters(_t(spark, tables_dir, "fragment_store"))
