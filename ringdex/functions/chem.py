@@ -115,8 +115,8 @@ def ring_bonds(B: str, PA: str, LV: str, n: str) -> str:
             f"named_struct('u', {PA}[s.u - 1], 'v', s.v, 'm', concat(s.m, array(s.u))), "
             f"named_struct('u', s.u, 'v', {PA}[s.v - 1], 'm', concat(s.m, array(s.v))))), s -> s.m)")
     marked = f"array_distinct(flatten(transform(filter({B}, x -> NOT {tree}), x -> {walk})))"
-    return (f"transform({B}, x -> NOT {tree} OR array_contains({marked}, "
-            f"IF({PA}[x.a - 1] = x.b, x.a, x.b)))")
+    return (f"transform(array({marked}), mk -> transform({B}, x -> NOT {tree} OR array_contains(mk, "
+            f"IF({PA}[x.a - 1] = x.b, x.a, x.b))))[0]")
 
 
 def ring_systems(A: str, B: str, RB: str) -> str:
@@ -124,5 +124,5 @@ def ring_systems(A: str, B: str, RB: str) -> str:
     lab = (f"aggregate(filter({B}, (x, i) -> {RB}[i]), sequence(1, greatest(size({A}), 1)), (lab, x) -> "
            "IF(lab[x.a - 1] = lab[x.b - 1], lab, transform(lab, v -> "
            "IF(v = greatest(lab[x.a - 1], lab[x.b - 1]), least(lab[x.a - 1], lab[x.b - 1]), v))))")
-    on_ring = f"transform({A}, (a, i) -> exists(filter({B}, (x, j) -> {RB}[j]), x -> x.a = i + 1 OR x.b = i + 1))"
-    return f"transform({lab}, (l, i) -> IF({on_ring}[i], l, 0))"
+    ends = f"flatten(transform(filter({B}, (x, j) -> {RB}[j]), x -> array(x.a, x.b)))"
+    return f"transform(array({ends}), re -> transform({lab}, (l, i) -> IF(array_contains(re, i + 1), l, 0)))[0]"

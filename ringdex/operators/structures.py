@@ -208,7 +208,8 @@ def layered_hashes(df: DataFrame, A: str, B: str, p: str, layers: int = 4) -> Da
     rbc = f"transform({A}, (a, i) -> size(filter({p}RE, v -> v = i + 1)))"
     rss = f"transform({RS}, (r, i) -> IF(r = 0, 0, size(filter({RS}, q -> q = r))))"
     csz = f"transform({CM}, (c, i) -> size(filter({CM}, q -> q = c)))"
-    seed1 = (f"transform({A}, (a, i) -> xxhash64(size({N}[i]), {rbc}[i], {rss}[i], {csz}[i]))")
+    seed1 = (f"transform(array(named_struct('rbc', {rbc}, 'rss', {rss}, 'csz', {csz})), q -> "
+             f"transform({A}, (a, i) -> xxhash64(size({N}[i]), q.rbc[i], q.rss[i], q.csz[i])))[0]")
     g = settle(df.withColumn(f"{p}RE", _e(ends)))
     g = settle(g.withColumn(f"{p}s1", _e(seed1)))
     g = settle(g.withColumn(f"{p}L1", _e(_refine(f"{p}s1", N))).withColumn(f"{p}s2", _e(f"transform({A}, (a, i) -> xxhash64({p}s1[i], a.el))")))

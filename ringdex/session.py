@@ -29,6 +29,9 @@ def build_session(master: str | None = None, app_name: str = "ringdex",
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    if master and master.startswith("local"):
+        # Local mode runs every task inside the driver JVM.
+        conf["spark.driver.memory"] = "16g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
