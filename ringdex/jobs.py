@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ringdex.operators import changes as ch
 from ringdex.operators import graph, loader, molfiles, registry as reg, sketches, store as st
-from ringdex.plans import indexing
+from ringdex.plans import hooks, indexing
 from ringdex.session import scratch_path
 from ringdex.sources.tables import SCHEMAS
 from ringdex.streaming import changes as streams
@@ -372,3 +372,8 @@ def approx_similar_structures(spark, tables_dir):
 def scaffold_clusters(spark, tables_dir):
     """Connected components of ids sharing not overly common fragment keys."""
     return sketches.scaffold_clusters(_t(spark, tables_dir, "fragment_store"))
+
+
+def map_structures(spark, tables_dir):
+    """Registry structures through a user annotator (here the toolkit-free text-key example)."""
+    return hooks.map_structures(src.structures(_t(spark, tables_dir, "sample_registry")), hooks.text_key_annotator)

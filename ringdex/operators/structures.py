@@ -142,7 +142,7 @@ def standardize(df: DataFrame) -> DataFrame:
     vals = C._valences("a.el")
     shift = "IF(a.el IN ('N', 'O', 'P', 'S'), a.chg, -abs(a.chg))"
     bad = (f"exists(transform(_na, (a, i) -> size({vals}) > 0 AND "
-           f"_nv[i] + a.h + IF(a.ar, 1, 0) > array_max({vals}) + {shift}), z -> z)")
+           f"_nv[i] + a.h > array_max({vals}) + {shift}), z -> z)")
     g = g.withColumn("std_ok", ~_e(bad))
     g = (g.withColumn("SA", F.when(F.col("std_ok"), F.col("_na")).otherwise(F.col("GA")))
          .withColumn("SB", F.when(F.col("std_ok"), F.col("_kb")).otherwise(F.col("GB"))))

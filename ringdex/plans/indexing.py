@@ -26,6 +26,7 @@ from ringdex.operators.fragments import MAX_RING_SYSTEMS, enumerate_fragments, r
 from ringdex.operators.graph import spread
 from ringdex.operators.structures import (analyze, layered_hashes, molfile_graph, smiles_graph, standardize,
                                           with_components)
+from ringdex.session import materialize
 from ringdex.sources.files import write_tsv
 
 HASHES = ["H1", "H2", "H3", "H4", "H5"]
@@ -36,14 +37,15 @@ def keyed_texts(structures: DataFrame, kind: str = "smiles") -> DataFrame:
     """Distinct non-null texts as `_text`, parsed into graphs and spread over tasks."""
     texts = spread(structures.where(F.col("STRUCTURE").isNotNull())
                    .select(F.col("STRUCTURE").alias("_text")).distinct())
-    return smiles_graph(texts, "_text") if kind == "smiles" else molfile_graph(texts, "_text")
+    graphs = smiles_graph(texts, "_text") if kind == "smiles" else molfile_graph(texts, "_text")
+    return materialize(graphs)
 
 
 def keys_and_graphs(graphs: DataFrame, max_ring_systems: int = MAX_RING_SYSTEMS) -> DataFrame:
     """Add H1..H5, the standardized graph (SA, SB analysed with prefix S) and base status."""
     ok = with_components(graphs.where("parsed"), "GA", "GB", "R")
     std = standardize(ok.select("_text", "GA", "GB", "RCM"))
-    std = layered_hashes(analyze(std, "SA", "SB", "S"), "SA", "SB", "S")
+    std = materialize(layered_hashes(analyze(std, "SA", "SB", "S"), "SA", "SB", "S"))
     # H5 hashes the graph as given; when standardizing changed nothing that is
     # the graph just hashed, so only changed structures are hashed again.
     unchanged = (F.col("GA") == F.col("SA")) & (F.col("GB") == F.col("SB"))
@@ -57,7 +59,7 @@ def keys_and_graphs(graphs: DataFrame, max_ring_systems: int = MAX_RING_SYSTEMS)
     out = std.select("_text", "SA", "SB", "SN", "SCM", "SRB", "SRS",
                      *[F.when(~too_complex, F.col(f"Sh{i}")).alias(f"H{i}") for i in range(1, 5)],
                      F.when(~too_complex, F.col("H5")).alias("H5"), base.alias("_base"))
-    return out
+    return materialize(out)
 
 
 def annotate_texts(structures: DataFrame, kind: str = "smiles", allow_benzene: bool = False,

@@ -69,3 +69,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/ringdex/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute `df` once into the shared checkpoint folder and continue from there.
+
+    Used where a plan branches (the same intermediate feeds two consumers):
+    without it Spark recomputes the whole upstream chain per consumer. A
+    reliable checkpoint also survives executor loss and cuts the lineage, so
+    later planning starts from a small plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
