@@ -19,6 +19,7 @@ from ringdex.plans import hooks, indexing
 from ringdex.session import scratch_path
 from ringdex.sources.tables import SCHEMAS
 from ringdex.streaming import changes as streams
+from ringdex.streaming import index as index_streams
 from ringdex.sources import catalogue as cat
 from ringdex.sources import registry as src
 from ringdex.sources.tables import read_table
@@ -377,3 +378,11 @@ def scaffold_clusters(spark, tables_dir):
 def map_structures(spark, tables_dir):
     """Registry structures through a user annotator (here the toolkit-free text-key example)."""
     return hooks.map_structures(src.structures(_t(spark, tables_dir, "sample_registry")), hooks.text_key_annotator)
+
+
+def incremental_fragment_index(spark, tables_dir):
+    """The fragment index kept current by the change stream: re-annotate upserts, drop deletes."""
+    index, ck = scratch_path(spark, "fragment_index"), scratch_path(spark, "fragment_index_ck")
+    index_streams.create_index(_t(spark, tables_dir, "sample_registry"), index)
+    index_streams.index_stream(streams.change_stream(spark, tables_dir, "registry_changes.parquet"), index, ck)
+    return index_streams.read_index(spark, index)

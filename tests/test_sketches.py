@@ -95,3 +95,14 @@ def test_scaffold_clusters(spark, sf):
     want = {i: (min(m), len(m)) for m in comp.values() for i in m}
     got = {r.id: (r.cluster, r.size) for r in jobs.scaffold_clusters(spark, tables(sf)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_approx_distinct_within_two_percent(spark, sf):
+    reg = pq.read_table(f"{tables(sf)}/sample_registry.parquet").to_pandas()
+    row = jobs.approx_distinct_structures(spark, tables(sf)).collect()[0]
+    true_s = reg.smiles_iso.dropna().nunique()
+    true_i = reg.sample_id.nunique()
+    assert abs(row.distinct_structures - true_s) <= 0.02 * true_s
+    assert abs(row.distinct_samples - true_i) <= 0.02 * true_i
+    assert row.rows == len(reg)
