@@ -120,25 +120,27 @@ def fold_sql(tokens_col: str) -> str:
 
 
 def _atom_sql(t: str) -> str:
-    """Struct describing one atom token `t` (bracket or organic subset)."""
+    """Struct describing one atom token `t`; only bracket atoms run the bracket pattern."""
     rx = _sql_str(BRACKET_PATTERN)
-    sym = f"IF(substr({t}, 1, 1) = '[', regexp_extract({t}, {rx}, 2), {t})"
+    sym = f"regexp_extract({t}, {rx}, 2)"
     chg = f"regexp_extract({t}, {rx}, 6)"
     hgrp = f"regexp_extract({t}, {rx}, 4)"
-    return f"""named_struct(
-      'br', substr({t}, 1, 1) = '[',
-      'okb', substr({t}, 1, 1) <> '[' OR ({t} RLIKE {rx} AND (
-             regexp_extract({t}, {rx}, 2) IN ({_sql_list(ELEMENTS)})
-             OR regexp_extract({t}, {rx}, 2) IN ({_sql_list(AROMATIC_BRACKET)}))),
+    bracket = f"""named_struct(
+      'br', true,
+      'okb', {t} RLIKE {rx} AND ({sym} IN ({_sql_list(ELEMENTS)}) OR {sym} IN ({_sql_list(AROMATIC_BRACKET)})),
       'sym', {sym},
       'el', concat(upper(substr({sym}, 1, 1)), substr({sym}, 2)),
       'ar', substr({sym}, 1, 1) RLIKE '^[a-z]$',
       'iso', coalesce(try_cast(regexp_extract({t}, {rx}, 1) AS INT), 0),
       'chi', CASE regexp_extract({t}, {rx}, 3) WHEN '@' THEN 1 WHEN '@@' THEN 2 ELSE 0 END,
-      'hb', CASE WHEN substr({t}, 1, 1) <> '[' THEN CAST(NULL AS INT) WHEN {hgrp} = '' THEN 0
-                 WHEN {hgrp} = 'H' THEN 1 ELSE try_cast(substr({hgrp}, 2) AS INT) END,
+      'hb', CASE WHEN {hgrp} = '' THEN 0 WHEN {hgrp} = 'H' THEN 1 ELSE try_cast(substr({hgrp}, 2) AS INT) END,
       'chg', CASE {chg} WHEN '' THEN 0 WHEN '+' THEN 1 WHEN '-' THEN -1 WHEN '++' THEN 2 WHEN '--' THEN -2
                   ELSE try_cast({chg} AS INT) END)"""
+    organic = (f"named_struct('br', false, 'okb', true, 'sym', {t}, "
+               f"'el', concat(upper(substr({t}, 1, 1)), substr({t}, 2)), "
+               f"'ar', substr({t}, 1, 1) IN ('b', 'c', 'n', 'o', 'p', 's'), 'iso', 0, 'chi', 0, "
+               "'hb', CAST(NULL AS INT), 'chg', 0)")
+    return f"IF(substr({t}, 1, 1) = '[', {bracket}, {organic})"
 
 
 def atoms_sql(tokens_col: str) -> str:

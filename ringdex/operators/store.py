@@ -258,7 +258,7 @@ def batch_report(store: DataFrame) -> DataFrame:
                  (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows")))
 
 
-# Reference SQL (DuckDB) for the reports above, over a view named fragment_store.
+# Equivalent SQL (DuckDB) for the reports above, over a view named fragment_store.
 FRAGMENT_STORE_NORMALIZE_SQL = """
 SELECT nullif(id, '') AS id, nullif(h1, '') AS h1, nullif(h2, '') AS h2, nullif(h3, '') AS h3,
        nullif(h4, '') AS h4, nullif(h5, '') AS h5, nullif(fragment_h4, '') AS fragment_h4,
