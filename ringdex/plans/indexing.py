@@ -193,3 +193,12 @@ def run_source(kind: str, registry: DataFrame | None = None, id_lines: DataFrame
         raise ValueError(f"unknown source kind {kind!r}")
     annotated = annotate(structures, kind=text_kind)
     return export(annotated, output) if output else fragment_table(annotated)
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first n rows in order of all columns: a repeatable sample for a quick look.
+
+    Planned as a per-partition top-n merged once, so it reads the table once
+    and never sorts it whole.
+    """
+    return df.orderBy(*df.columns).limit(n)
