@@ -70,10 +70,21 @@ def validity_status(text: str = "smiles_iso") -> F.Column:
             .when(F.col("valid"), "valid").otherwise("invalid"))
 
 
+def per_text(registry: DataFrame, compute) -> DataFrame:
+    """Run `compute` once per distinct non-null text and join its columns back to every row.
+
+    Repeated texts (a control compound can be a tenth of the registry) are
+    parsed once; the join back is on the text, and AQE splits a hot one.
+    """
+    texts = spread(registry.where(F.col("smiles_iso").isNotNull()).select("smiles_iso").distinct())
+    done = compute(texts).withColumnRenamed("smiles_iso", "_text")
+    return registry.join(done, registry["smiles_iso"] == done["_text"], "left").drop("_text")
+
+
 def validity(registry: DataFrame) -> DataFrame:
     """Per registry row: missing, invalid or valid SMILES."""
-    return with_graph(spread(registry), "smiles_iso").select("sample_id", "smiles_iso",
-                                                      validity_status("smiles_iso").alias("status"))
+    valid = per_text(registry, lambda t: with_graph(t, "smiles_iso").select("smiles_iso", "valid"))
+    return valid.select("sample_id", "smiles_iso", validity_status("smiles_iso").alias("status"))
 
 
 def distinct_valid(registry: DataFrame) -> DataFrame:
@@ -116,9 +127,10 @@ def formula_sql() -> str:
 
 def formulas(registry: DataFrame) -> DataFrame:
     """Molecular formula (Hill order, implicit hydrogens included) per registry row."""
-    parsed = with_graph(spread(registry), "smiles_iso").withColumn("_el", F.expr("transform(_at, a -> a.el)"))
-    return parsed.select("sample_id", "smiles_iso",
-                         F.when(F.col("valid"), F.expr(formula_sql())).alias("formula"))
+    def compute(texts: DataFrame) -> DataFrame:
+        parsed = with_graph(texts, "smiles_iso").withColumn("_el", F.expr("transform(_at, a -> a.el)"))
+        return parsed.select("smiles_iso", F.when(F.col("valid"), F.expr(formula_sql())).alias("formula"))
+    return per_text(registry, compute).select("sample_id", "smiles_iso", "formula")
 
 
 def with_rings(df: DataFrame) -> DataFrame:

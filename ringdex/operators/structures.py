@@ -79,7 +79,8 @@ def subgraph(df: DataFrame, A: str, B: str, keep: str, out_a: str, out_b: str, h
     renumbering is a lookup.
     """
     g = settle(df.withColumn("_kf", _e(f"transform({A}, (a, i) -> {keep})")))
-    g = settle(g.withColumn("_ni", _e(C.keep_index("_kf"))))
+    g = settle(g.withColumn("_ni", _e(f"IF(forall(_kf, k -> k), sequence(1, greatest(size(_kf), 1)), "
+                                      f"{C.keep_index('_kf')})")))
     g = g.withColumn(out_a, _e(C.subgraph_atoms(A, "_kf", h_extra))).withColumn(
         out_b, _e(C.subgraph_bonds(B, "_kf", "_ni")))
     return settle(g.drop("_kf", "_ni"))
@@ -220,8 +221,10 @@ def layered_hashes(df: DataFrame, A: str, B: str, p: str, layers: int = 4) -> Da
     g = g.withColumn(f"{p}h2", _e(_digest(f"{p}h1", f"{p}L2")))
     g = g.withColumn(f"{p}h3", _e(_digest(f"{p}h2", f"{p}L3")))
     if layers >= 4:
-        g = settle(g.withColumn(f"{p}st", _e(_tetra(A, B, f"{p}L3"))).withColumn(f"{p}dbc", _e(_double(A, B, N, f"{p}L3"))))
-        g = settle(g.withColumn(f"{p}db", _e(_double_atoms(A, B, f"{p}dbc"))))
+        g = settle(g.withColumn(f"{p}st", _e(_tetra(A, B, f"{p}L3"))).withColumn(
+            f"{p}dbc", _e(f"IF(exists({B}, x -> x.d > 0), {_double(A, B, N, f'{p}L3')}, array_repeat(0, size({B})))")))
+        g = settle(g.withColumn(f"{p}db", _e(f"IF(exists({p}dbc, c -> c > 0), {_double_atoms(A, B, f'{p}dbc')}, "
+                                             f"array_repeat(0, size({A})))")))
         g = settle(g.withColumn(f"{p}s4", _e(f"transform({A}, (a, i) -> xxhash64({p}s3[i], a.iso, {p}st[i], {p}db[i]))")))
         g = settle(g.withColumn(f"{p}L4", _e(_refine(f"{p}s4", N))))
         g = g.withColumn(f"{p}h4", _e(_digest(f"{p}h3", f"{p}L4")))
