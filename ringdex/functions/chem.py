@@ -2,8 +2,10 @@
 
 A graph is two columns: atoms `array<struct<el, ar, chg, iso, h, chi>>`
 (element, aromatic, charge, isotope, hydrogen count, tetrahedral mark 0/1/2)
-and bonds `array<struct<a, b, o, d, f>>` (a < b, order 1/2/3 or 4 for
-aromatic, direction mark 0/1/2, the endpoint written first). Each function
+and bonds `array<struct<a, b, o, d, f, pa, pb>>` (a < b, order 1/2/3 or 4 for
+aromatic, direction mark 0/1/2, the endpoint written first, and the bond's
+place in the neighbour order of a and of b: where it was written in SMILES,
+by atom number in a molfile; an implicit hydrogen takes place 0). Each function
 returns SQL over those two columns, so it can run on a structure, its
 standardized form or any of its fragments, inside one row, without Python.
 
@@ -16,7 +18,7 @@ from __future__ import annotations
 from ringdex.functions.smiles import DEFAULT_VALENCES, _sql_str
 
 ATOM_TYPE = "struct<el:string,ar:boolean,chg:int,iso:int,h:int,chi:int>"
-BOND_TYPE = "struct<a:int,b:int,o:int,d:int,f:int>"
+BOND_TYPE = "struct<a:int,b:int,o:int,d:int,f:int,pa:int,pb:int>"
 
 
 def _valences(el: str) -> str:
@@ -80,7 +82,7 @@ def subgraph_bonds(B: str, flags: str, newidx: str) -> str:
     """Bonds between kept atoms, renumbered."""
     return (f"transform(filter({B}, x -> {flags}[x.a - 1] AND {flags}[x.b - 1]), x -> named_struct("
             f"'a', {newidx}[x.a - 1], 'b', {newidx}[x.b - 1], 'o', x.o, 'd', x.d, "
-            f"'f', {newidx}[x.f - 1]))")
+            f"'f', {newidx}[x.f - 1], 'pa', x.pa, 'pb', x.pb))")
 
 
 def ordinary_h(A: str, B: str) -> str:

@@ -64,12 +64,13 @@ _KIND = f"""CASE
   ELSE 'X' END"""
 
 # The fold. State: n atoms so far; p current atom (0 = none); st branch stack;
-# b pending bond symbol; rl open ring labels; bd bonds (a, b, symbol, closure);
+# b pending bond symbol; rl open ring labels (with the label's token position);
+# bd bonds (a, b, symbol, closure, written position of the bond at a and at b);
 # par parent atom per atom; cm component label per atom; e error seen.
 _INIT = """named_struct(
   'n', 0, 'p', 0, 'st', cast(array() as array<int>), 'b', '',
-  'rl', cast(array() as array<struct<l:string,a:int,s:string>>),
-  'bd', cast(array() as array<struct<a:int,b:int,s:string,c:boolean>>),
+  'rl', cast(array() as array<struct<l:string,a:int,s:string,q:int>>),
+  'bd', cast(array() as array<struct<a:int,b:int,s:string,c:boolean,pa:int,pb:int>>),
   'par', cast(array() as array<int>), 'cm', cast(array() as array<int>), 'e', false)"""
 
 _OPEN = "filter(s.rl, r -> r.l = k.t)"
@@ -84,12 +85,12 @@ _STEP = f"""(s, k) -> named_struct(
   'b', CASE k.k WHEN 'B' THEN k.t ELSE '' END,
   'rl', CASE WHEN k.k <> 'R' OR s.p = 0 THEN s.rl
              WHEN size({_OPEN}) > 0 THEN filter(s.rl, r -> r.l <> k.t)
-             ELSE concat(s.rl, array(named_struct('l', k.t, 'a', s.p, 's', s.b))) END,
+             ELSE concat(s.rl, array(named_struct('l', k.t, 'a', s.p, 's', s.b, 'q', k.i))) END,
   'bd', CASE WHEN k.k = 'A' AND s.p > 0
-               THEN concat(s.bd, array(named_struct('a', s.p, 'b', s.n + 1, 's', s.b, 'c', false)))
+               THEN concat(s.bd, array(named_struct('a', s.p, 'b', s.n + 1, 's', s.b, 'c', false, 'pa', k.i, 'pb', -1)))
              WHEN k.k = 'R' AND s.p > 0 AND size({_OPEN}) > 0
                THEN concat(s.bd, array(named_struct('a', {_HIT}.a, 'b', s.p,
-                    's', IF({_HIT}.s <> '', {_HIT}.s, s.b), 'c', true)))
+                    's', IF({_HIT}.s <> '', {_HIT}.s, s.b), 'c', true, 'pa', {_HIT}.q, 'pb', k.i)))
              ELSE s.bd END,
   'par', IF(k.k = 'A', concat(s.par, array(s.p)), s.par),
   'cm', CASE WHEN k.k = 'A' THEN concat(s.cm, array(IF(s.p > 0, s.cm[s.p - 1], s.n + 1)))
@@ -109,7 +110,7 @@ _STEP = f"""(s, k) -> named_struct(
 def tokens_sql(text_sql: str) -> str:
     """Tokens of a SMILES text, each with its kind (A atom, B bond, O/C branch, R ring, D dot, X other)."""
     return (f"transform(regexp_extract_all({text_sql}, {_sql_str(TOKEN_PATTERN)}, 0), "
-            f"t -> named_struct('t', t, 'k', {_KIND}))")
+            f"(t, i) -> named_struct('t', t, 'k', {_KIND}, 'i', CAST(i AS INT)))")
 
 
 def fold_sql(tokens_col: str) -> str:

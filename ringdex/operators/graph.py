@@ -50,7 +50,7 @@ def with_graph(df: DataFrame, text: str) -> DataFrame:
     bond = ("named_struct('a', least(b.a, b.b), 'b', greatest(b.a, b.b), "
             f"'order', {S.bond_order_sql('b', '_at')}, "
             "'dir', CASE b.s WHEN '/' THEN 1 WHEN '\\\\' THEN 2 ELSE 0 END, 'c', b.c, "
-            "'first', b.a, 'second', b.b)")
+            "'first', b.a, 'second', b.b, 'pa', IF(b.a < b.b, b.pa, b.pb), 'pb', IF(b.a < b.b, b.pb, b.pa))")
     parsed = settle(df.withColumn("_tk", F.expr(S.tokens_sql(f"`{text}`")))
                     .withColumn("_g", F.expr(S.fold_sql("_tk")))
                     .withColumn("_at", F.expr(S.atoms_sql("_tk"))))

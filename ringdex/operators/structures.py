@@ -45,7 +45,8 @@ def smiles_graph(df: DataFrame, text: str) -> DataFrame:
     g = with_graph(df, text)
     atoms = ("transform(arrays_zip(_at, _hy), z -> named_struct('el', z._at.el, 'ar', z._at.ar, "
              "'chg', z._at.chg, 'iso', z._at.iso, 'h', z._hy, 'chi', z._at.chi))")
-    bonds = "transform(_bd, x -> named_struct('a', x.a, 'b', x.b, 'o', x.order, 'd', x.dir, 'f', x.first))"
+    bonds = ("transform(_bd, x -> named_struct('a', x.a, 'b', x.b, 'o', x.order, 'd', x.dir, 'f', x.first, "
+             "'pa', x.pa, 'pb', x.pb))")
     out = (g.withColumn("parsed", F.col("valid"))
            .withColumn("GA", F.when(F.col("valid"), _e(atoms)))
            .withColumn("GB", F.when(F.col("valid"), _e(bonds))))
@@ -55,8 +56,10 @@ def smiles_graph(df: DataFrame, text: str) -> DataFrame:
 def molfile_graph(df: DataFrame, text: str) -> DataFrame:
     """Add atoms `GA`, bonds `GB` and `parsed` from molfile column `text`."""
     g = with_molfile(df, text)
+    # Molfile parity ranks neighbours by atom number with implicit hydrogen last.
     bonds = ("transform(_mbd, x -> named_struct('a', least(x.a, x.b), 'b', greatest(x.a, x.b), "
-             "'o', IF(x.t IN (1, 2, 3, 4), x.t, 1), 'd', 0, 'f', x.a))")
+             "'o', IF(x.t IN (1, 2, 3, 4), x.t, 1), 'd', 0, 'f', x.a, "
+             "'pa', greatest(x.a, x.b) - 100000, 'pb', least(x.a, x.b) - 100000))")
     g = settle(g.withColumn("GB", F.when(F.col("_ok"), _e(bonds))))
     atoms0 = ("transform(_mat, (a, i) -> named_struct('el', a.el, "
               "'ar', exists(GB, x -> x.o = 4 AND (x.a = i + 1 OR x.b = i + 1)), 'chg', a.chg, 'iso', a.iso, "
@@ -167,11 +170,10 @@ def _digest(prev: str, labels: str) -> str:
 
 def _tetra(A: str, B: str, L: str) -> str:
     """Tetrahedral code per atom: 0, or 1/2 from the written mark and the neighbour-label permutation."""
-    nb = f"transform(filter({B}, x -> x.a = i + 1 OR x.b = i + 1), x -> IF(x.a = i + 1, x.b, x.a))"
-    labs = f"transform({nb}, j -> {L}[j - 1])"
-    with_h = (f"IF(a.h > 0, IF(size({nb}) > 0 AND {nb}[0] < i + 1, "
-              f"concat(slice({labs}, 1, 1), array(CAST(-1 AS BIGINT)), slice({labs}, 2, size({labs}))), "
-              f"concat(array(CAST(-1 AS BIGINT)), {labs})), {labs})")
+    placed = (f"transform(filter({B}, x -> x.a = i + 1 OR x.b = i + 1), x -> named_struct("
+              f"'p', IF(x.a = i + 1, x.pa, x.pb), 'l', {L}[IF(x.a = i + 1, x.b, x.a) - 1]))")
+    hydrogen = "IF(a.h > 0, array(named_struct('p', 0, 'l', CAST(-1 AS BIGINT))), array())"
+    with_h = f"transform(array_sort(concat({placed}, {hydrogen})), z -> z.l)"
     inv = ("aggregate(sequence(0, size(nl) - 1), 0, (acc, p) -> acc + size(filter(slice(nl, p + 2, size(nl)), "
            "y -> y < nl[p])))")
     code = f"IF(size(array_distinct(nl)) < size(nl) OR size(nl) < 3, 0, IF((a.chi + {inv}) % 2 = 1, 1, 2))"

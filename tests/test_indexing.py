@@ -64,3 +64,13 @@ def test_fragment_table_shape(spark, rows):
     assert len(per["A"]) == 2 and all(r.FRAGMENT_H4 for r in per["A"])
     assert len(per["B"]) == 1 and per["B"][0].FRAGMENT_H4 is None and per["B"][0].H1
     assert len(per["C"]) == 1 and per["C"][0].H1 is None
+
+
+def test_ring_closure_stereo(spark):
+    # One stereo centre written with its ring digit in two places; the third is the mirror image.
+    df = spark.createDataFrame([("C[C@@H]1CCCO1", "A"), ("C[C@H]1OCCC1", "B"), ("C[C@H]1CCCO1", "C")],
+                               "STRUCTURE string, STRUC_ID string")
+    r = {x.STRUC_ID: x for x in indexing.annotate(df).collect()}
+    assert r["A"].H3 == r["B"].H3 == r["C"].H3
+    assert r["A"].H4 == r["B"].H4
+    assert r["A"].H4 != r["C"].H4
