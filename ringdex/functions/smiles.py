@@ -14,9 +14,6 @@ closures are the only bonds outside that tree. Ring perception uses this.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Element symbols, periodic-table order (used to validate bracket atoms).
 ELEMENTS = (
     "H He Li Be B C N O F Ne Na Mg Al Si P S Cl Ar K Ca Sc Ti V Cr Mn Fe Co Ni Cu Zn Ga Ge As Se Br Kr "

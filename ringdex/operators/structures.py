@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdex.functions import chem as C
-from ringdex.functions import molfile as M
 from ringdex.operators.graph import settle, with_graph
 from ringdex.operators.molfiles import with_molfile
 
