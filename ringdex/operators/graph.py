@@ -39,13 +39,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(max(n, df.sparkSession.sparkContext.defaultParallelism))
 
 
-def with_graph(df: DataFrame, text: str) -> DataFrame:
+def with_graph(df: DataFrame, text: str, hydrogens: bool = True) -> DataFrame:
     """Add the parse of SMILES column `text`.
 
     valid: the text is well-formed SMILES (every character part of a token,
     balanced branches, bonds and ring labels attached to atoms, ring labels
     paired, bracket atoms well-formed with a real element).
-    _at: atoms; _bd: bonds (a < b, order, direction, closure); _hy: hydrogens.
+    _at: atoms; _bd: bonds (a < b, order, direction, closure); _hy: hydrogens,
+    computed only when `hydrogens` (they need a bond-order sum per atom).
     """
     bond = ("named_struct('a', least(b.a, b.b), 'b', greatest(b.a, b.b), "
             f"'order', {S.bond_order_sql('b', '_at')}, "
@@ -54,10 +55,12 @@ def with_graph(df: DataFrame, text: str) -> DataFrame:
     parsed = settle(df.withColumn("_tk", F.expr(S.tokens_sql(f"`{text}`")))
                     .withColumn("_g", F.expr(S.fold_sql("_tk")))
                     .withColumn("_at", F.expr(S.atoms_sql("_tk"))))
-    bonded = settle(parsed
-                    .withColumn("valid", F.col(text).isNotNull() & F.expr("_g.ok AND forall(_at, a -> a.okb)"))
-                    .withColumn("_bd", F.when(F.col("valid"), F.expr(f"transform(_g.bd, b -> {bond})")))
-                    .withColumn("_vs", F.when(F.col("valid"), F.expr(S.valence_sums_sql("_at", "_g.bd")))))
+    bonded = (parsed
+              .withColumn("valid", F.col(text).isNotNull() & F.expr("_g.ok AND forall(_at, a -> a.okb)"))
+              .withColumn("_bd", F.when(F.col("valid"), F.expr(f"transform(_g.bd, b -> {bond})"))))
+    if not hydrogens:
+        return settle(bonded)
+    bonded = settle(bonded.withColumn("_vs", F.when(F.col("valid"), F.expr(S.valence_sums_sql("_at", "_g.bd")))))
     return bonded.withColumn("_hy", F.when(F.col("valid"), F.expr(S.hydrogens_sql("_at", "_vs"))))
 
 
@@ -83,14 +86,14 @@ def per_text(registry: DataFrame, compute) -> DataFrame:
 
 def validity(registry: DataFrame) -> DataFrame:
     """Per registry row: missing, invalid or valid SMILES."""
-    valid = per_text(registry, lambda t: with_graph(t, "smiles_iso").select("smiles_iso", "valid"))
+    valid = per_text(registry, lambda t: with_graph(t, "smiles_iso", hydrogens=False).select("smiles_iso", "valid"))
     return valid.select("sample_id", "smiles_iso", validity_status("smiles_iso").alias("status"))
 
 
-def distinct_valid(registry: DataFrame) -> DataFrame:
+def distinct_valid(registry: DataFrame, hydrogens: bool = True) -> DataFrame:
     """Distinct non-null structure texts that parse, with their parse columns."""
     texts = registry.where(F.col("smiles_iso").isNotNull()).select("smiles_iso").distinct()
-    return with_graph(spread(texts), "smiles_iso").where("valid")
+    return with_graph(spread(texts), "smiles_iso", hydrogens).where("valid")
 
 
 def atom_rows(registry: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def atom_rows(registry: DataFrame) -> DataFrame:
 
 def bond_rows(registry: DataFrame) -> DataFrame:
     """One row per bond of each distinct valid structure text (a < b)."""
-    return (distinct_valid(registry).select("smiles_iso", F.explode("_bd").alias("b"))
+    return (distinct_valid(registry, hydrogens=False).select("smiles_iso", F.explode("_bd").alias("b"))
             .select("smiles_iso", F.col("b.a").cast("int").alias("a"), F.col("b.b").cast("int").alias("b"),
                     F.col("b.order").cast("int").alias("bond_order"), F.col("b.dir").cast("int").alias("direction")))
 
@@ -155,7 +158,7 @@ def with_rings(df: DataFrame) -> DataFrame:
 
 def sizes(registry: DataFrame) -> DataFrame:
     """Size and shape counts per distinct valid structure text."""
-    g = with_rings(distinct_valid(registry))
+    g = with_rings(distinct_valid(registry, hydrogens=False))
     n_bonds = F.size("_bd")
     comps = F.size(F.array_distinct("_g.cm"))
     return g.select(
@@ -172,7 +175,7 @@ def sizes(registry: DataFrame) -> DataFrame:
 
 def element_census(registry: DataFrame) -> DataFrame:
     """Per element: distinct valid texts containing it and its total atom count."""
-    per_text = (distinct_valid(registry).withColumn("_el", F.expr("transform(_at, a -> a.el)"))
+    per_text = (distinct_valid(registry, hydrogens=False).withColumn("_el", F.expr("transform(_at, a -> a.el)"))
                 .select(F.explode(F.expr(_ELEMENT_COUNTS)).alias("c")))
     return (per_text.groupBy(F.col("c.el").alias("element"))
             .agg(F.count(F.lit(1)).alias("structures"), F.sum("c.n").cast("long").alias("atoms")))
@@ -191,7 +194,7 @@ def counterion_census(registry: DataFrame) -> DataFrame:
     sizes_ = f"transform({comps}, c -> size(regexp_extract_all(c, '{_ATOM_TOKEN.replace(chr(92), chr(92) * 2)}', 0)))"
     main = f"-array_max(transform({sizes_}, (n, i) -> named_struct('n', n, 'neg', -i))).neg"
     others = f"filter({comps}, (c, i) -> i <> {main})"
-    per_text = (distinct_valid(registry).select(F.expr(others).alias("o"))
+    per_text = (distinct_valid(registry, hydrogens=False).select(F.expr(others).alias("o"))
                 .select(F.explode(F.expr("transform(array_distinct(o), c -> named_struct('c', c, "
                                          "'n', size(filter(o, x -> x = c))))")).alias("x")))
     return (per_text.groupBy(F.col("x.c").alias("component"))
