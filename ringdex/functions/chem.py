@@ -85,9 +85,9 @@ def subgraph_bonds(B: str, flags: str, newidx: str) -> str:
             f"'f', {newidx}[x.f - 1], 'pa', x.pa, 'pb', x.pb))")
 
 
-def ordinary_h(A: str, B: str) -> str:
-    """Per atom: an explicit hydrogen with no charge or isotope and one bond to a heavy atom."""
-    return (f"transform({A}, (a, i) -> a.el = 'H' AND a.chg = 0 AND a.iso = 0 AND "
+def ordinary_h_atom(A: str, B: str) -> str:
+    """For atom a in slot i: an explicit hydrogen with no charge or isotope and one bond to a heavy atom."""
+    return (f"(a.el = 'H' AND a.chg = 0 AND a.iso = 0 AND "
             f"size(filter({B}, x -> x.a = i + 1 OR x.b = i + 1)) = 1 AND "
             f"exists(filter({B}, x -> x.a = i + 1 OR x.b = i + 1), x -> {A}[IF(x.a = i + 1, x.b, x.a) - 1].el <> 'H'))")
 

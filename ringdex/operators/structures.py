@@ -90,10 +90,9 @@ def subgraph(df: DataFrame, A: str, B: str, keep: str, out_a: str, out_b: str, h
 
 def fold_hydrogens(df: DataFrame) -> DataFrame:
     """Fold ordinary explicit hydrogens into their neighbour's hydrogen count."""
-    g = settle(df.withColumn("_oh", _e(C.ordinary_h("GA", "GB"))))
-    extra = "size(filter(GB, x -> (x.a = i + 1 AND _oh[x.b - 1]) OR (x.b = i + 1 AND _oh[x.a - 1])))"
-    g = subgraph(g, "GA", "GB", "NOT _oh[i]", "_A2", "_B2", extra)
-    return g.select(*[c for c in g.columns if c not in ("GA", "GB", "_oh", "_A2", "_B2")],
+    extra = "size(filter(GB, x -> (x.a = i + 1 AND NOT _kf[x.b - 1]) OR (x.b = i + 1 AND NOT _kf[x.a - 1])))"
+    g = subgraph(df, "GA", "GB", f"NOT {C.ordinary_h_atom('GA', 'GB')}", "_A2", "_B2", extra)
+    return g.select(*[c for c in g.columns if c not in ("GA", "GB", "_A2", "_B2")],
                     F.col("_A2").alias("GA"), F.col("_B2").alias("GB"))
 
 

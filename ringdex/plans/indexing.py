@@ -45,7 +45,9 @@ def keys_and_graphs(graphs: DataFrame, max_ring_systems: int = MAX_RING_SYSTEMS)
     """Add H1..H5, the standardized graph (SA, SB analysed with prefix S) and base status."""
     ok = with_components(graphs.where("parsed"), "GA", "GB", "R")
     std = standardize(ok.select("_text", "GA", "GB", "RCM"))
-    std = materialize(layered_hashes(analyze(std, "SA", "SB", "S"), "SA", "SB", "S"))
+    std = layered_hashes(analyze(std, "SA", "SB", "S"), "SA", "SB", "S")
+    std = materialize(std.select("_text", "GA", "GB", "SA", "SB", "SN", "SCM", "SRB", "SRS", "std_ok",
+                                 "Sh1", "Sh2", "Sh3", "Sh4"))
     # H5 hashes the graph as given; when standardizing changed nothing that is
     # the graph just hashed, so only changed structures are hashed again.
     unchanged = (F.col("GA") == F.col("SA")) & (F.col("GB") == F.col("SB"))
