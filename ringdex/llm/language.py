@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringdex.llm.text import map_rows
+from ringdex.llm.text import in_fold, map_rows
 
 DIMENSIONS = 1024
 SYMBOLS = 64  # 0 between words, 1-26 for a-z, other letters share the rest
@@ -115,11 +115,6 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "
                     "doc_id long, lang_pred string, score double")
 
 
-def in_fold(id_col: str, fold: int, folds: int):
-    """Whether the CRC-32 of the id's decimal text falls in this fold; false for a null id."""
-    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
 def held_out_predictions(docs: DataFrame, fold: int = 2, folds: int = 4) -> DataFrame:
     """Predict every document after learning from those outside one fold: doc_id, held_out, lang_pred, score."""
     prototypes = learn(docs.where(~in_fold("doc_id", fold, folds)))

@@ -5,13 +5,37 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # ASCII white space: words are the runs between these characters. bytes.split()
 # splits at exactly this set.
 SPACE = r"\x20\x09-\x0D"
 
 
+class Memo(dict):
+    """Results of a slow function of one argument. Those not asked for lately are forgotten.
+
+    Holds at most twice `limit` results: when one generation is full, the next
+    begins, and takes over what is still in use.
+    """
+
+    def __init__(self, make: Callable, limit: int):
+        super().__init__()
+        self.make, self.limit, self.older = make, limit, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        return self.keep(key, self.make(key) if found is None else found)
+
+    def keep(self, key, value):
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
@@ -20,6 +44,11 @@ def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
 
 
+def in_fold(id_col: str, fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id's decimal text falls in this fold; false for a null id."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[list, list], dict]], schema: str) -> DataFrame:
     """Apply a function of two columns (ids, texts as bytes or None) to every Arrow batch.
 
