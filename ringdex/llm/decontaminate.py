@@ -125,3 +125,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             .groupBy("doc_id", "item_id")
             .agg(F.min("place").alias("first_word"), F.max("matched").alias("matched"),
                  F.count(F.lit(1)).alias("seeds")))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents that carry no benchmark passage, with their columns as they are."""
+    found = contaminated(docs, benchmark, id_col).select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, F.col(id_col) == F.col("_found"), "left_anti")

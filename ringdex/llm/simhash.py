@@ -145,3 +145,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col:
     groups = linked.join(least, "root").select("fp", "component_id")
     return (found.join(groups, "fp")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id; columns stay as they are.
+
+    A document without an id always stays. Rows with equal ids stay if their
+    texts differ; equal rows are kept once.
+    """
+    groups = near_duplicates(docs, shingle, radius, id_col, text_col)
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti").dropDuplicates([id_col, text_col])

@@ -167,13 +167,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         part = TaskContext.get().partitionId()
         system, path = _open(f"{folder}/part-{part:05d}-{uuid.uuid4().hex[:12]}.zst")
         system.create_dir(os.path.dirname(path), recursive=True)
-        with system.open_output_stream(path) as stream:
+        with system.open_output_stream(path, compression=None) as stream:
             n, total = write_file(stream, (row for source in ([first], todo) for row in source))
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [os.path.basename(path)], "documents": [n], "ids": [total]})
 
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = slim.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return materialize(ordered.mapInArrow(run, "part int, file string, documents long, ids long"))
+    return materialize(ordered.mapInArrow(run, "part long, file string, documents long, ids long"))
 
 
 def read_token_digests(manifest: DataFrame, folder: str) -> DataFrame:
