@@ -221,7 +221,9 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     map_rows(keyed, make, "text_key binary, at long, gram long").write.parquet(path)
     minimizers = spark.read.parquet(path)
     place = F.xxhash64("text_key", "at")  # the same for equal texts, which need no comparing
-    shared = minimizers.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("gram")
+    # Written first, so that the join has two plain sides and Spark can split a minimizer that many texts share.
+    shared = materialize(minimizers.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+                         .where("a <> b").select("gram"))
     wanted = minimizers.join(shared, "gram").groupBy("text_key").agg(F.collect_set("gram").alias("grams"))
     texts = keyed.groupBy("text_key").agg(F.first("text").alias("content"), F.count(F.lit(1)).alias("copies"))
     path = scratch_path(spark, "texts-with-repeats")
