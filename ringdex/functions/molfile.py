@@ -28,8 +28,8 @@ def lines_sql(column: str) -> str:
 
 def counts_sql() -> tuple[str, str, str]:
     """SQL for (counts line ok, n, m) over a `_ml` line array."""
-    l4 = "_ml[3]"
-    ok = (f"size(_ml) >= 4 AND instr({l4}, 'V2000') > 0 AND trim(substr({l4}, 1, 3)) RLIKE '^[0-9]+$' "
+    l4 = "get(_ml, 3)"
+    ok = (f"coalesce(size(_ml), 0) >= 4 AND instr({l4}, 'V2000') > 0 AND trim(substr({l4}, 1, 3)) RLIKE '^[0-9]+$' "
           f"AND trim(substr({l4}, 4, 3)) RLIKE '^[0-9]+$'")
     n = f"IF({ok}, CAST(trim(substr({l4}, 1, 3)) AS INT), CAST(NULL AS INT))"
     m = f"IF({ok}, CAST(trim(substr({l4}, 4, 3)) AS INT), CAST(NULL AS INT))"

@@ -25,8 +25,8 @@ from ringdex.sources import registry as src
 from ringdex.sources.tables import read_table
 
 LOAD_SOURCE = "screening"
-LOAD_TIME = dt.datetime(2019, 1, 1)
-AS_OF_TIME = dt.datetime(2016, 1, 1)
+LOAD_TIME = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+AS_OF_TIME = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -339,14 +339,14 @@ def registry_catalogue_overlap(spark, tables_dir):
 def change_feed_dedupe(spark, tables_dir):
     """The change feed as a stream, each change appended once to a cleaned change table."""
     out, ck = scratch_path(spark, "changes_clean"), scratch_path(spark, "changes_clean_ck")
-    streams.dedupe_changes(streams.change_stream(spark, tables_dir, "registry_changes.parquet"), out, ck)
+    streams.dedupe_changes(streams.change_stream(spark, f"{tables_dir}/registry_changes.parquet"), out, ck)
     return spark.read.schema(SCHEMAS["registry_changes"]).parquet(out)
 
 
 def change_counts_hourly(spark, tables_dir):
     """Changes per UTC hour and operation, counted over the change stream."""
     out, ck = scratch_path(spark, "change_counts"), scratch_path(spark, "change_counts_ck")
-    streams.hourly_counts(streams.change_stream(spark, tables_dir, "registry_changes.parquet"), out, ck)
+    streams.hourly_counts(streams.change_stream(spark, f"{tables_dir}/registry_changes.parquet"), out, ck)
     return spark.read.parquet(out)
 
 
@@ -354,7 +354,7 @@ def registry_change_apply(spark, tables_dir):
     """The registry after applying the change stream as upserts and deletes."""
     table, ck = scratch_path(spark, "registry_current"), scratch_path(spark, "registry_current_ck")
     streams.create_registry_table(_t(spark, tables_dir, "sample_registry"), table)
-    streams.apply_stream(streams.change_stream(spark, tables_dir, "registry_changes.parquet"), table, ck)
+    streams.apply_stream(streams.change_stream(spark, f"{tables_dir}/registry_changes.parquet"), table, ck)
     return streams.read_registry_table(spark, table)
 
 
@@ -384,5 +384,5 @@ def incremental_fragment_index(spark, tables_dir):
     """The fragment index kept current by the change stream: re-annotate upserts, drop deletes."""
     index, ck = scratch_path(spark, "fragment_index"), scratch_path(spark, "fragment_index_ck")
     index_streams.create_index(_t(spark, tables_dir, "sample_registry"), index)
-    index_streams.index_stream(streams.change_stream(spark, tables_dir, "registry_changes.parquet"), index, ck)
+    index_streams.index_stream(streams.change_stream(spark, f"{tables_dir}/registry_changes.parquet"), index, ck)
     return index_streams.read_index(spark, index)

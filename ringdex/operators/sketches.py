@@ -11,8 +11,7 @@ member is compared with a bounded number of bucket leaders, chosen by a
 per-bucket top-k that Spark computes map-side before the shuffle.
 
 scaffold_clusters: connected components of ids linked by shared, not overly
-common, fragment keys, by min-label propagation over the id-key graph with
-pointer jumping; each round is checkpointed to cut lineage.
+common, fragment keys.
 """
 
 from __future__ import annotations
@@ -23,7 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringdex.operators.components import connected_components
 from ringdex.operators.store import key_sets, present
+from ringdex.session import materialize
 
 
 def _misra_gries(counters: int):
@@ -50,7 +51,8 @@ def heavy_hitters(store: DataFrame, share: float = 0.01, counters: int = 2000) -
     0.75 x share x N: every key at `share` qualifies and none under half of it.
     """
     keys = store.where(present("fragment_h4")).select("fragment_h4")
-    summaries = keys.mapInPandas(_misra_gries(counters), "fragment_h4 string, c long, n long")
+    # Written once: the counts and the total both come from the same pass over the table.
+    summaries = materialize(keys.mapInPandas(_misra_gries(counters), "fragment_h4 string, c long, n long"))
     total = summaries.agg(F.sum("n")).scalar()
     merged = summaries.where(F.col("fragment_h4").isNotNull()).groupBy("fragment_h4").agg(F.sum("c").alias("c"))
     return (merged.where(F.col("c") >= F.lit(0.75 * share) * total)
@@ -93,30 +95,18 @@ def similar_structures(store: DataFrame, k: int = 10, threshold: float = 0.5, ba
     return _top(both, ["h4"], [F.col("jaccard").desc(), F.col("neighbour")], k)
 
 
-def scaffold_clusters(store: DataFrame, max_ids: int = 1000, max_rounds: int = 64) -> DataFrame:
+def scaffold_clusters(store: DataFrame, max_ids: int = 1000) -> DataFrame:
     """Connected components of ids linked through fragment keys carried by at most max_ids ids.
 
-    Labels start as the id itself; each round takes the smallest label over
-    every key an id shares, then jumps each label to its own label. Ids
-    without eligible keys keep their own label. Returns id, cluster (smallest
-    id of the component) and size.
+    Every id is linked to the smallest id of each eligible key, which connects
+    the same ids as linking all pairs. Ids without eligible keys stand alone.
+    Returns id, cluster (smallest id of the component) and size.
     """
     pairs = key_sets(store, "id")
-    eligible = pairs.groupBy("fragment_h4").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= max_ids)
-    edges = pairs.join(eligible.select("fragment_h4"), "fragment_h4").checkpoint()
-    labels = store.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "id").groupBy("fragment_h4").agg(F.min("label").alias("kl"))
-        id_min = edges.join(key_min, "fragment_h4").groupBy("id").agg(F.min("kl").alias("nl"))
-        step = (labels.join(id_min, "id", "left")
-                .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        target = step.select(F.col("id").alias("label"), F.col("label").alias("label2"))
-        jumped = (step.join(target, "label", "left")
-                  .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("cluster"), "size")
+    heads = (pairs.groupBy("fragment_h4").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") <= max_ids).select("fragment_h4", "head"))
+    found = connected_components(pairs.join(heads, "fragment_h4"), "id", "head").withColumnRenamed("node", "id")
+    labels = (store.select("id").distinct().join(found, "id", "left")
+              .select("id", F.coalesce("component", "id").alias("cluster")))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster").select("id", "cluster", "size")

@@ -181,7 +181,8 @@ def cooccurrence(store: DataFrame, min_structures: int = 2) -> DataFrame:
     cb = key_counts.select(F.col("fragment_h4").alias("fragment_b"), F.col("c").alias("cb"))
     return (together.join(ca, "fragment_a").join(cb, "fragment_b")
             .select("fragment_a", "fragment_b", "structures",
-                    (F.col("structures") * n_sets / (F.col("ca") * F.col("cb"))).alias("lift")))
+                    (F.col("structures").cast("double") * n_sets
+                     / (F.col("ca").cast("double") * F.col("cb"))).alias("lift")))
 
 
 def same_structure_groups(store: DataFrame) -> DataFrame:

@@ -198,9 +198,10 @@ def run_source(kind: str, registry: DataFrame | None = None, id_lines: DataFrame
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """The first n rows in order of all columns: a repeatable sample for a quick look.
+    """The first n rows in order of all columns that can be sorted: a repeatable sample for a quick look.
 
     Planned as a per-partition top-n merged once, so it reads the table once
     and never sorts it whole.
     """
-    return df.orderBy(*df.columns).limit(n)
+    sortable = [name for name, kind in df.dtypes if "map<" not in kind]
+    return df.orderBy(*sortable).limit(n)
