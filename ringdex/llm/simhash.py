@@ -75,14 +75,15 @@ def _tile_links(radius: int):
         while len(left):  # all pairs that stand `apart` rows from each other, in every unit at once
             right = left + apart
             close = (np.bitwise_count(bits[left] ^ bits[right]) <= radius) & (part[left] != part[right])
-            for i, j in zip(left[close].tolist(), right[close].tolist(), strict=True):
+            for pair in zip(left[close].tolist(), right[close].tolist(), strict=True):
+                i, j = pair
                 while part[i] != i:
                     i = part[i]
                 while part[j] != j:
                     j = part[j]
                 if i != j:
                     part[max(i, j)] = min(i, j)
-                    links.append((i, j))
+                    links.append(pair)
             if close.any():
                 while (part != part[part]).any():
                     part = part[part]
