@@ -24,6 +24,8 @@ from ringdex.llm.text import Memo, map_rows
 SPACE_MARK = "▁"
 MEMO = 200_000
 WORD = re.compile(" +[^ \n]*|\n+|[^ \n]+")
+# The same, but "word," is two parts: for models without a piece that joins a letter to a comma or full stop.
+WORD_OR_MARK = re.compile(r" *[^ \n.,]*[a-zß-ÿ](?=[.,])| +[^ \n]*|\n+|[^ \n]+")
 
 
 class PieceModel:
@@ -46,6 +48,7 @@ class PieceModel:
         self.edges = Memo(self._edges, MEMO)
         self.apart = Memo(self._stay_apart, 4 * MEMO)
         self.words = Memo(self._encode_word, MEMO)
+        self.split = (WORD if any(re.search("[a-zß-ÿ][.,]", p) for p in self.id_of) else WORD_OR_MARK).findall
 
     def _merge(self, text: str) -> list[str]:
         """Merge a few characters by the model's rule: best score first, then leftmost."""
@@ -106,9 +109,9 @@ class PieceModel:
                         break
                     if piece in known and end not in window and whole[piece] and (left is None or apart[left, piece]):
                         window[end] = (end, piece, before)
-            window.pop(start - self.longest, None)
             end = start + 1
             if end % (4 * self.longest) == 0:
+                window = {at: node for at, node in window.items() if at >= end}  # no piece starts before
                 ends = {n[0]: n for n in window.values()}
                 while len(ends) > 1:  # walk the furthest path back until all have met
                     last = ends.pop(max(ends))
@@ -126,7 +129,7 @@ class PieceModel:
     def encode(self, text: str) -> list[int]:
         """Ids of a text. No piece joins a letter to a space or line feed after it, so each word is searched once."""
         out: list[int] = []
-        for word in WORD.findall(" " + text) if text else ():
+        for word in self.split(" " + text) if text else ():
             out += self.words[word] if len(word) < 100 else self._encode_word(word)
         return out
 
