@@ -292,7 +292,14 @@ def raw_hash(spark, tables_dir):
 
 def layered_hashes(spark, tables_dir):
     """H1..H4 of every registry structure after standardization."""
-    return indexing.structure_keys(src.structures(_t(spark, tables_dir, "sample_registry")))
+    return indexing.structure_keys(src.structures(_t(spark, tables_dir, "sample_registry"))).drop("STRUCTURE", "H5")
+
+
+def registry_fragment_keys(spark, tables_dir):
+    """The five keys of every registry sample: what to join on to find a compound in another source."""
+    keys = indexing.structure_keys(src.structures(_t(spark, tables_dir, "sample_registry")))
+    return keys.select(F.col("STRUC_ID").alias("sample_id"), F.col("STRUCTURE").alias("smiles_iso"),
+                       *(F.col(h).alias(h.lower()) for h in indexing.HASHES))
 
 
 def standardize(spark, tables_dir):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdex.functions import smiles as S
+from ringdex.functions.chem import components
 
 PARSE_COLUMNS = ["_tk", "_g", "_at", "valid", "_bd", "_vs", "_hy"]
 
@@ -142,12 +143,18 @@ def with_rings(df: DataFrame) -> DataFrame:
     _end[c]: last atom of the writing-tree subtree under atom c (a contiguous
     range in writing order). A tree bond into c lies on a cycle exactly when a
     ring closure has one end inside c's subtree and one outside; closures are
-    ring bonds. _rs labels atoms by ring system (ring bonds sharing atoms).
+    ring bonds. Where closures join parts written apart (`C1.C1`), a bond lies
+    on a cycle if its ends stay connected without it. _rs labels atoms by ring
+    system (ring bonds sharing atoms).
     """
     end = ("transform(_g.par, (p, i) -> IF(i + 1 >= _g.n, _g.n, coalesce(array_min(filter(sequence(i + 2, _g.n), "
            "j -> _g.par[j - 1] < i + 1)) - 1, _g.n)))")
     ring = ("transform(_bd, b -> b.c OR exists(filter(_bd, x -> x.c), x -> "
             "((x.a BETWEEN b.second AND _end[b.second - 1]) <> (x.b BETWEEN b.second AND _end[b.second - 1]))))")
+    joined = "size(filter(_g.par, p -> p = 0)) > size(array_distinct(_g.cm))"
+    without = components("_at", "filter(_bd, (y, j) -> j <> i)")
+    ring = (f"IF({joined}, transform(_bd, (b, i) -> transform(array({without}), "
+            f"lab -> lab[b.a - 1] = lab[b.b - 1])[0]), {ring})")
     systems = ("aggregate(filter(_bd, (b, i) -> _rb[i]), sequence(1, greatest(_g.n, 1)), (lab, b) -> "
                "IF(lab[b.a - 1] = lab[b.b - 1], lab, transform(lab, x -> IF(x = lab[b.b - 1], lab[b.a - 1], x))))")
     ring_atoms = "array_distinct(flatten(transform(filter(_bd, (b, i) -> _rb[i]), b -> array(b.a, b.b))))"

@@ -89,7 +89,19 @@ def subgraph(df: DataFrame, A: str, B: str, keep: str, out_a: str, out_b: str, h
 
 
 def fold_hydrogens(df: DataFrame) -> DataFrame:
-    """Fold ordinary explicit hydrogens into their neighbour's hydrogen count."""
+    """Fold ordinary explicit hydrogens into their neighbour's hydrogen count.
+
+    A folded hydrogen moves to the place of an implicit one in its neighbour's
+    order; the tetrahedral mark turns over when it passes an odd number of others.
+    """
+    place = "IF(x.a = i + 1, x.pa, x.pb)"
+    bonds = "filter(GB, x -> x.a = i + 1 OR x.b = i + 1)"
+    written = (f"coalesce(array_max(transform(filter({bonds}, x -> GA[IF(x.a = i + 1, x.b, x.a) - 1].el = 'H'), "
+               f"x -> {place})), 0)")
+    passed = f"transform(array({written}), hp -> size(filter({bonds}, x -> {place} > 0 AND {place} < hp)))[0]"
+    turned = ("transform(GA, (a, i) -> named_struct('el', a.el, 'ar', a.ar, 'chg', a.chg, 'iso', a.iso, 'h', a.h, "
+              f"'chi', IF(a.chi > 0 AND {passed} % 2 = 1, 3 - a.chi, a.chi)))")
+    df = settle(df.withColumn("GA", _e(f"IF(exists(GA, a -> a.chi > 0) AND exists(GA, a -> a.el = 'H'), {turned}, GA)")))
     extra = "size(filter(GB, x -> (x.a = i + 1 AND NOT _kf[x.b - 1]) OR (x.b = i + 1 AND NOT _kf[x.a - 1])))"
     g = subgraph(df, "GA", "GB", f"NOT {C.ordinary_h_atom('GA', 'GB')}", "_A2", "_B2", extra)
     return g.select(*[c for c in g.columns if c not in ("GA", "GB", "_A2", "_B2")],
@@ -118,8 +130,8 @@ def analyze(df: DataFrame, A: str, B: str, p: str) -> DataFrame:
 def standardize(df: DataFrame) -> DataFrame:
     """Add the standardized graph `SA`, `SB` and `std_ok`.
 
-    Keeps the component with the most heavy atoms (ties: first written),
-    removes a proton from protonated nitrogen and adds one to anionic O, N or
+    Keeps the component with the most heavy atoms (ties are settled by what
+    the components are, not by where they are written), removes a proton from protonated nitrogen and adds one to anionic O, N or
     S unless the anion sits next to a positive centre without hydrogen (nitro,
     N-oxide, betaine). An atom above its largest default valence makes the
     structure unstandardized; the raw graph is then used as is.
@@ -127,8 +139,15 @@ def standardize(df: DataFrame) -> DataFrame:
     g = settle(df.withColumn("_hv", _e("transform(GA, a -> IF(a.el <> 'H', 1, 0))")))
     sizes = ("IF(size(array_distinct(RCM)) = 1, array_repeat(1, size(RCM)), "
              "transform(RCM, (c, i) -> aggregate(transform(RCM, (d, j) -> IF(d = c, _hv[j], 0)), 0, (s, v) -> s + v)))")
-    g = settle(g.withColumn("_cs", _e(sizes)))
-    main = "array_max(transform(_cs, (s, i) -> named_struct('s', s, 'c', -RCM[i])))"
+    seed = "transform(GA, a -> xxhash64(a.el, a.h, a.chg, a.iso))"
+    labels = (f"transform(array(named_struct('s', {seed}, 'n', {C.neighbours('GA', 'GB')})), "
+              f"q -> {_refine('q.s', 'q.n')})[0]")
+    single = "size(array_distinct(RCM)) = 1"
+    g = settle(g.withColumn("_cs", _e(sizes)).withColumn("_al", _e(f"IF({single}, array_repeat(0L, size(RCM)), {labels})")))
+    g = settle(g.withColumn("_al", _e(f"IF({single}, _al, transform(array({_tetra('GA', 'GB', '_al')}), "
+                                      "t -> transform(_al, (l, j) -> xxhash64(l, t[j])))[0])")))
+    code = f"IF({single}, 0L, xxhash64(array_sort(filter(_al, (l, j) -> RCM[j] = RCM[i]))))"
+    main = f"array_max(transform(_cs, (s, i) -> named_struct('s', s, 'k', {code}, 'c', -RCM[i])))"
     g = settle(g.withColumn("_main", _e(f"-({main}).c")))
     g = subgraph(g, "GA", "GB", "RCM[i] = _main", "_ka", "_kb")
     cation = "(_ka[j - 1].chg > 0 AND _ka[j - 1].h = 0)"
@@ -148,7 +167,7 @@ def standardize(df: DataFrame) -> DataFrame:
     g = g.withColumn("std_ok", ~_e(bad))
     g = (g.withColumn("SA", F.when(F.col("std_ok"), F.col("_na")).otherwise(F.col("GA")))
          .withColumn("SB", F.when(F.col("std_ok"), F.col("_kb")).otherwise(F.col("GB"))))
-    return settle(g.drop("_hv", "_cs", "_main", "_ka", "_kb", "_na", "_nv"))
+    return settle(g.drop("_hv", "_cs", "_al", "_main", "_ka", "_kb", "_na", "_nv"))
 
 
 # Layered hashes ------------------------------------------------------------

@@ -12,7 +12,7 @@ Outcome per ID row (status):
   ok              keys and at least one fragment
   no_fragments    keys, no fragment (one row with null fragment columns)
   unstandardized  standardizing failed; H1..H4 are the raw keys, fragments still made
-  too_complex     more ring systems than max_ring_systems; one ID-only row
+  too_complex     keys, but more than max_sets sets of ring systems: no fragments are made
   invalid         the text does not parse; one ID-only row
   missing         no text (e.g. a requested ID without a structure); one ID-only row
 """
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringdex.operators.fragments import MAX_RING_SYSTEMS, enumerate_fragments, ring_system_ids
+from ringdex.operators.fragments import MAX_SETS, enumerate_fragments, with_system_sets
 from ringdex.operators.graph import spread
 from ringdex.operators.structures import (analyze, layered_hashes, molfile_graph, smiles_graph, standardize,
                                           with_components)
@@ -41,8 +41,8 @@ def keyed_texts(structures: DataFrame, kind: str = "smiles") -> DataFrame:
     return materialize(graphs)
 
 
-def keys_and_graphs(graphs: DataFrame, max_ring_systems: int = MAX_RING_SYSTEMS) -> DataFrame:
-    """Add H1..H5, the standardized graph (SA, SB analysed with prefix S) and base status."""
+def keys_and_graphs(graphs: DataFrame) -> DataFrame:
+    """Add H1..H5, the standardized graph (SA, SB analysed with prefix S) and std_ok."""
     ok = with_components(graphs.where("parsed"), "GA", "GB", "R")
     std = standardize(ok.select("_text", "GA", "GB", "RCM"))
     std = layered_hashes(analyze(std, "SA", "SB", "S"), "SA", "SB", "S")
@@ -55,22 +55,17 @@ def keys_and_graphs(graphs: DataFrame, max_ring_systems: int = MAX_RING_SYSTEMS)
     changed = std.where(~unchanged)
     raw = layered_hashes(analyze(changed.select("_text", "GA", "GB"), "GA", "GB", "R"), "GA", "GB", "R")
     std = same.unionByName(changed.join(raw.select("_text", F.col("Rh4").alias("H5")), "_text"))
-    systems = F.size(F.expr(ring_system_ids("SRS")))
-    too_complex = systems > max_ring_systems
-    base = (F.when(too_complex, "too_complex").when(~F.col("std_ok"), "unstandardized").otherwise("ok"))
-    out = std.select("_text", "SA", "SB", "SN", "SCM", "SRB", "SRS",
-                     *[F.when(~too_complex, F.col(f"Sh{i}")).alias(f"H{i}") for i in range(1, 5)],
-                     F.when(~too_complex, F.col("H5")).alias("H5"), base.alias("_base"))
-    return materialize(out)
+    return std.select("_text", "SA", "SB", "SN", "SCM", "SRB", "SRS", "std_ok",
+                      *[F.col(f"Sh{i}").alias(f"H{i}") for i in range(1, 5)], "H5")
 
 
 def annotate_texts(structures: DataFrame, kind: str = "smiles", allow_benzene: bool = False,
-                   max_ring_systems: int = MAX_RING_SYSTEMS) -> tuple[DataFrame, DataFrame]:
+                   max_sets: int = MAX_SETS) -> tuple[DataFrame, DataFrame]:
     """Per distinct text: keys and base status; and one row per (text, fragment)."""
     graphs = keyed_texts(structures, kind)
-    keyed = keys_and_graphs(graphs, max_ring_systems)
-    frags = enumerate_fragments(keyed.where(F.col("_base") != "too_complex"), "SA", "SB", "S",
-                                allow_benzene, max_ring_systems)
+    base = (F.when(F.col("_sets").isNull(), "too_complex").when(~F.col("std_ok"), "unstandardized").otherwise("ok"))
+    keyed = materialize(with_system_sets(keys_and_graphs(graphs), "SA", "SB", "S", max_sets).withColumn("_base", base))
+    frags = enumerate_fragments(keyed, "SA", "SB", "S", allow_benzene)
     frags = frags.select("_text", "fragment_key", "fragment_smiles", "parent_atoms")
     per_text = keyed.select("_text", *HASHES, "_base")
     bad = graphs.where(~F.col("parsed")).select("_text", *[F.lit(None).cast("string").alias(h) for h in HASHES],
@@ -84,9 +79,9 @@ def canonical_fragments(frags: DataFrame) -> DataFrame:
 
 
 def annotate(structures: DataFrame, kind: str = "smiles", allow_benzene: bool = False,
-             max_ring_systems: int = MAX_RING_SYSTEMS) -> DataFrame:
+             max_sets: int = MAX_SETS) -> DataFrame:
     """One annotated row per input row: STRUC_ID, H1..H5, FRAGMENTS map, status."""
-    per_text, frags = annotate_texts(structures, kind, allow_benzene, max_ring_systems)
+    per_text, frags = annotate_texts(structures, kind, allow_benzene, max_sets)
     dictionary = canonical_fragments(frags)
     maps = (frags.select("_text", "fragment_key").distinct()
             .join(dictionary, "fragment_key")
@@ -162,10 +157,10 @@ def standardization_report(structures: DataFrame, kind: str = "smiles") -> DataF
 
 
 def structure_keys(structures: DataFrame, kind: str = "smiles") -> DataFrame:
-    """H1..H4 of the standardized structure per input row."""
-    per_text = keys_and_graphs(keyed_texts(structures, kind)).select("_text", "H1", "H2", "H3", "H4")
+    """Per input row H1..H4 of the standardized structure and H5 of the structure as given."""
+    per_text = keys_and_graphs(keyed_texts(structures, kind)).select("_text", *HASHES)
     return (structures.join(per_text, structures["STRUCTURE"] == per_text["_text"], "left")
-            .select("STRUC_ID", "H1", "H2", "H3", "H4"))
+            .select("STRUC_ID", "STRUCTURE", *HASHES))
 
 
 def fragments_by_text(structures: DataFrame, kind: str = "smiles", allow_benzene: bool = False) -> DataFrame:

@@ -48,7 +48,8 @@ def test_fragments_and_outcomes(rows):
     for text, n in expected.items():
         assert rows[text].status == "ok" and nfrag(rows[text]) == n, text
     assert rows["C1CC1C(C)(C)(C)C"].status == "unstandardized" and nfrag(rows["C1CC1C(C)(C)(C)C"]) == 1
-    assert rows["C1CC1" * 11].status == "too_complex" and rows["C1CC1" * 11].H1 is None
+    # 11 equal rings in a chain: one key per length of the stretch cut from it, inside or at an end alike.
+    assert rows["C1CC1" * 11].status == "ok" and nfrag(rows["C1CC1" * 11]) == 11 and rows["C1CC1" * 11].H1
     for text in ["C1CC(", "C1CC", "?", ""]:
         assert rows[text].status == "invalid" and keys(rows[text]) == [None] * 5
     assert rows[None].status == "missing"
@@ -74,3 +75,19 @@ def test_ring_closure_stereo(spark):
     assert r["A"].H3 == r["B"].H3 == r["C"].H3
     assert r["A"].H4 == r["B"].H4
     assert r["A"].H4 != r["C"].H4
+
+
+def test_keys_ignore_how_a_structure_is_written(spark):
+    same = [("C[C@](N)([H])O", "C[C@@H](N)O"), ("[H][C@](C)(N)O", "[C@H](C)(N)O"), ("CO.CN", "CN.CO"),
+            ("C[C@H](N)O.C[C@@H](N)O", "C[C@@H](N)O.C[C@H](N)O")]
+    df = spark.createDataFrame([(t, t) for pair in same for t in pair], "STRUCTURE string, STRUC_ID string")
+    found = {r.STRUC_ID: keys(r) for r in indexing.structure_keys(df).collect()}
+    for a, b in same:
+        assert found[a] == found[b], (a, b)
+
+
+def test_star_beyond_the_limit_keeps_its_keys(spark):
+    # Five rings on two linked atoms make 31 joined sets; the limit here is lower.
+    df = spark.createDataFrame([("C(C1CC1)(C1CC1)C(C1CC1)(C1CC1)C1CC1", "A")], "STRUCTURE string, STRUC_ID string")
+    row = indexing.annotate(df, max_sets=10).first()
+    assert row.status == "too_complex" and row.H4 and row.FRAGMENTS is None
