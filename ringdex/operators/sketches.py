@@ -1,14 +1,15 @@
 """Approximate and graph reports over the fragment load table.
 
-heavy_hitters: a Misra-Gries summary (mergeable, Agarwal et al. 2012) per
-partition with a fixed number of counters, merged by key. Memory per task is
-bounded by the counter count; each estimate undercounts by at most N/(k+1).
+heavy_hitters: Spark's mergeable top-k sketch, whose memory is bounded by the
+number of keys it tracks.
 
 similar_structures: MinHash signatures of each structure's fragment-key set,
 banded locality-sensitive hashing, then exact Jaccard on the candidates.
 Identical sets are matched directly. No bucket emits all of its pairs: each
 member is compared with a bounded number of bucket leaders, chosen by a
-per-bucket top-k that Spark computes map-side before the shuffle.
+per-bucket top-k that Spark computes map-side before the shuffle. Every band also
+has deeper buckets over more hash values, so close sets still meet where a
+shallow bucket holds far more members than leaders.
 
 scaffold_clusters: connected components of ids linked by shared, not overly
 common, fragment keys.
@@ -16,47 +17,29 @@ common, fragment keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringdex.operators.components import connected_components
 from ringdex.operators.store import key_sets, present
-from ringdex.session import materialize
-
-
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            for key, c in pdf["fragment_h4"].value_counts().items():
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > counters:
-                cut = sorted(counts.values(), reverse=True)[counters]
-                counts = {k: c - cut for k, c in counts.items() if c > cut}
-        rows = [(k, c, 0) for k, c in counts.items()] + [(None, 0, n)]
-        yield pd.DataFrame(rows, columns=["fragment_h4", "c", "n"])
-    return summarize
-
-
-def heavy_hitters(store: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+
+
+def heavy_hitters(store: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Fragment keys holding at least `share` of present fragment rows, with estimated counts.
 
-    With k counters the estimate is below the true count by at most N/(k+1)
-    (0.05% of N for k = 2000). Keys are reported when the estimate reaches
-    0.75 x share x N: every key at `share` qualifies and none under half of it.
+    One pass with Spark's top-k sketch, whose error shrinks with the number of
+    `tracked` keys (well under 0.1% of all rows for 10,000). Keys are reported
+    when the estimate reaches 0.75 x share of the rows: every key at `share`
+    qualifies and none under half of it.
     """
-    keys = store.where(present("fragment_h4")).select("fragment_h4")
-    # Written once: the counts and the total both come from the same pass over the table.
-    summaries = materialize(keys.mapInPandas(_misra_gries(counters), "fragment_h4 string, c long, n long"))
-    total = summaries.agg(F.sum("n")).scalar()
-    merged = summaries.where(F.col("fragment_h4").isNotNull()).groupBy("fragment_h4").agg(F.sum("c").alias("c"))
-    return (merged.where(F.col("c") >= F.lit(0.75 * share) * total)
-            .select("fragment_h4", F.col("c").cast("double").alias("est_rows")))
+    least = 0.75 * share
+    found = (store.where(present("fragment_h4"))
+             .agg(F.expr(f"approx_top_k(fragment_h4, {math.ceil(1 / least)}, {tracked})").alias("top"),
+                  F.count(F.lit(1)).alias("n")))
+    return (found.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= least * F.col("n"))
+            .select(F.col("t.item").alias("fragment_h4"), F.col("t.count").cast("double").alias("est_rows")))
 
 
 def _top(df: DataFrame, group: list[str], order: list, k: int) -> DataFrame:
@@ -66,7 +49,7 @@ def _top(df: DataFrame, group: list[str], order: list, k: int) -> DataFrame:
 
 
 def similar_structures(store: DataFrame, k: int = 10, threshold: float = 0.5, bands: int = 20,
-                       rows_per_band: int = 2, leaders: int = 12) -> DataFrame:
+                       depths: tuple[int, ...] = (2, 3, 5), leaders: int = 12) -> DataFrame:
     """Up to k neighbours per structure (h4) with fragment-set Jaccard >= threshold, stated exactly."""
     sets = (key_sets(store, "h4").groupBy("h4").agg(F.array_sort(F.collect_list("fragment_h4")).alias("s"))
             .where(F.size("s") >= 2))
@@ -76,21 +59,21 @@ def similar_structures(store: DataFrame, k: int = 10, threshold: float = 0.5, ba
             .select("h4", "neighbour", F.lit(1.0).alias("jaccard")))
     # Distinct sets: MinHash bands, bounded candidates per bucket, exact Jaccard.
     distinct_sets = sets.select("s").distinct().withColumn("sh", F.xxhash64("s"))
-    n = bands * rows_per_band
-    sig = F.expr(f"transform(sequence(0, {n - 1}), i -> array_min(transform(s, x -> xxhash64(x, i))))")
-    banded = (distinct_sets.withColumn("sig", sig)
-              .select("s", "sh", F.posexplode(F.expr(
-                  f"transform(sequence(0, {bands - 1}), b -> xxhash64(b, slice(sig, b * {rows_per_band} + 1, {rows_per_band})))"))
-                  .alias("band", "bucket")))
-    heads = _top(banded, ["band", "bucket"], [F.col("sh")], leaders).select(
-        "band", "bucket", F.col("s").alias("t"))
-    directed = banded.join(heads, ["band", "bucket"]).where(F.col("s") != F.col("t")).select("s", "t")
+    step = min(depths)
+    sig = F.expr(f"transform(sequence(1, {bands * step + max(depths)}), i -> array_min(transform(s, x -> xxhash64(x, i))))")
+    buckets = F.array(*(F.xxhash64(F.lit(band), F.lit(depth), F.slice("sig", band * step + 1, depth))
+                        for band in range(bands) for depth in depths))
+    banded = distinct_sets.withColumn("sig", sig).select("s", "sh", F.explode(buckets).alias("bucket"))
+    heads = _top(banded, ["bucket"], [F.col("sh")], leaders).select("bucket", F.col("s").alias("t"))
+    directed = banded.join(heads, "bucket").where(F.col("s") != F.col("t")).select("s", "t")
     pairs = directed.unionByName(directed.select(F.col("t").alias("s"), F.col("s").alias("t"))).distinct()
     jac = (F.size(F.array_intersect("s", "t")) / F.size(F.array_union("s", "t")))
     close = pairs.withColumn("jaccard", jac).where(F.col("jaccard") >= threshold)
-    reps = firsts.select(F.col("s").alias("t"), "neighbour")
-    across = (sets.join(close, "s").join(reps, "t")
-              .select("h4", "neighbour", "jaccard"))
+    # The best neighbours are chosen per set, before the structures that share a set are joined.
+    best = _top(close, ["s"], [F.col("jaccard").desc(), F.col("t")], k)
+    named = _top(best.join(firsts.select(F.col("s").alias("t"), "neighbour"), "t"), ["s"],
+                 [F.col("jaccard").desc(), F.col("neighbour")], k)
+    across = sets.join(named, "s").select("h4", "neighbour", "jaccard")
     both = same.unionByName(across).where(F.col("h4") != F.col("neighbour")).dropDuplicates(["h4", "neighbour"])
     return _top(both, ["h4"], [F.col("jaccard").desc(), F.col("neighbour")], k)
 

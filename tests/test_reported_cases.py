@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ringdex import jobs
-from ringdex.operators import molfiles
+from ringdex.operators import graph, loader, molfiles
 from ringdex.operators.components import connected_components
 from ringdex.plans.indexing import annotate, preview
 from ringdex.sources.files import read_part_lines
@@ -66,3 +68,28 @@ def test_single_bond_between_aromatic_rings_is_marked(spark):
     row = annotate(df, kind="smiles").first().asDict(recursive=True)
     texts = next(v for v in row.values() if isinstance(v, dict)).values()
     assert any("-%" in t for t in texts), texts
+
+
+def test_parts_joined_by_one_ring_label_are_no_ring(spark):
+    df = spark.createDataFrame([("C1.C1",), ("CC1.C1",), ("C12.C1C2",), ("C1CC1",)], "smiles_iso string")
+    found = {r.smiles_iso: (r.rings, r.ring_systems) for r in graph.sizes(df).collect()}
+    assert found == {"C1.C1": (0, 0), "CC1.C1": (0, 0), "C12.C1C2": (1, 1), "C1CC1": (1, 1)}
+
+
+def test_reload_replaces_whole_files_or_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    schema = "batch_file string, line_no long, line string"
+
+    def held():
+        return sorted((r.batch_file, r.id) for r in loader.read_load_table(spark, table).collect())
+
+    first = spark.createDataFrame([("a", 1, "A1"), ("b", 1, "B1"), (None, 1, "N1")], schema)
+    loader.create_load_table(loader.load_rows(first.where("batch_file IS NOT NULL"), "s", jobs.LOAD_TIME), table)
+    # A load that stopped before it was published: its rows are there, but no reader sees them.
+    loader.load_rows(first, "s", jobs.LOAD_TIME).withColumn("load", F.lit("stopped")).write.mode("append").partitionBy(
+        "load").parquet(f"{table}/rows")
+    assert held() == [("a", "A1"), ("b", "B1")]
+    again = spark.createDataFrame([("a", 1, "STRUC_ID"), ("b", 1, "B2"), ("b", 2, "B3")], schema)
+    for _ in range(2):
+        loader.write_reload(spark, again, table, "s", jobs.LOAD_TIME)
+        assert held() == [("b", "B2"), ("b", "B3")]

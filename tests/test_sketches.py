@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ringdex import jobs
+from ringdex.operators.sketches import similar_structures
 from tests.conftest import tables
 
 SETS = ["0.01", "odd"]
@@ -106,3 +107,13 @@ def test_approx_distinct_within_two_percent(spark, sf):
     assert abs(row.distinct_structures - true_s) <= 0.02 * true_s
     assert abs(row.distinct_samples - true_i) <= 0.02 * true_i
     assert row.rows == len(reg)
+
+
+def test_partners_are_found_among_crowded_buckets(spark):
+    # Made-up sets: all hold two common keys, and each has exactly one partner that shares two more.
+    rows = [(f"{pair}-{side}", key) for pair in range(4000) for side in "ab"
+            for key in ("common1", "common2", f"x{pair}", f"y{pair}", f"own{pair}{side}")]
+    store = spark.createDataFrame(rows, "h4 string, fragment_h4 string")
+    found = similar_structures(store).collect()
+    assert all(r.h4.split("-")[0] == r.neighbour.split("-")[0] and r.jaccard == 4 / 6 for r in found)
+    assert len(found) >= 0.9 * 8000
