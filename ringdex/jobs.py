@@ -80,10 +80,14 @@ def registry_range_scan(spark, tables_dir):
 # Part-file loading
 
 def load_fragment_files(spark, tables_dir):
-    """Load part-file lines into a new load table; rejects go to a quarantine table."""
-    lines = _t(spark, tables_dir, "fragment_lines")
-    loader.rejected_lines(lines).write.parquet(scratch_path(spark, "fragment_line_rejects"))
-    return _written(spark, loader.load_rows(lines, LOAD_SOURCE, LOAD_TIME), "fragment_load")
+    """Append part-file lines to a load table; returns the loaded rows.
+
+    Rejected lines and the counts per file and in total are written beside it.
+    """
+    table = scratch_path(spark, "fragment_load")
+    tally = loader.append_lines(_t(spark, tables_dir, "fragment_lines"), table, LOAD_SOURCE, LOAD_TIME, f"{table}-rejects")
+    tally.write.mode("append").parquet(f"{table}-tally")
+    return spark.read.schema(SCHEMAS["fragment_store"]).parquet(table)
 
 
 def fragment_line_rejects(spark, tables_dir):
@@ -97,9 +101,16 @@ def load_tally(spark, tables_dir):
 
 
 def load_reconciliation(spark, tables_dir):
-    """Part files against the rows the load table holds for them."""
-    return loader.load_reconciliation(_t(spark, tables_dir, "fragment_lines"),
-                                      _t(spark, tables_dir, "fragment_store"))
+    """Part files against the rows the load table holds for them; the files to load again are listed beside."""
+    found = _written(spark, loader.load_reconciliation(_t(spark, tables_dir, "fragment_lines"),
+                                                       _t(spark, tables_dir, "fragment_store")), "load_reconciliation")
+    loader.files_to_reload(found).write.parquet(scratch_path(spark, "files_to_reload"))
+    return found
+
+
+def export_store_diff(spark, tables_dir):
+    """What loading the part files would change in the load table, per structure ID."""
+    return loader.export_diff(_t(spark, tables_dir, "fragment_lines"), _t(spark, tables_dir, "fragment_store"))
 
 
 # Load-table maintenance and reports
