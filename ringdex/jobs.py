@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringdex.operators import changes as ch
-from ringdex.operators import graph, loader, molfiles, registry as reg, sketches, store as st
+from ringdex.operators import enrichment, graph, loader, molfiles, registry as reg, sketches, store as st
 from ringdex.plans import hooks, indexing
 from ringdex.session import scratch_path
 from ringdex.sources.tables import SCHEMAS
@@ -185,6 +185,11 @@ def store_batch_report(spark, tables_dir):
     return st.batch_report(_t(spark, tables_dir, "fragment_store"))
 
 
+def scaffold_enrichment(spark, tables_dir):
+    """Ring scaffolds that the samples of each request list carry more often than the load table does."""
+    return enrichment.scaffold_enrichment(_t(spark, tables_dir, "sample_id_lines"), _t(spark, tables_dir, "fragment_store"))
+
+
 def id_list_index_coverage(spark, tables_dir):
     return ch.index_coverage(_t(spark, tables_dir, "sample_id_lines"), _t(spark, tables_dir, "fragment_store"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdex.functions import molfile as M
-from ringdex.operators.graph import settle, spread
+from ringdex.operators.graph import settle
 
 PARSE_COLUMNS = ["_ml", "_mn", "_mm", "_ok", "_has_chg", "_chg", "_iso", "_mat", "_mbd"]
 
@@ -28,7 +28,7 @@ def with_molfile(df: DataFrame, text: str = "molfile") -> DataFrame:
 
 def validity(compounds: DataFrame) -> DataFrame:
     """Per catalogue row: missing, invalid or ok, with atom and bond counts when ok."""
-    p = with_molfile(spread(compounds.select("molregno", "molfile")))
+    p = with_molfile(compounds.select("molregno", "molfile"))
     status = F.when(F.col("molfile").isNull(), "missing").when(F.col("_ok"), "ok").otherwise("invalid")
     return p.select("molregno", status.alias("status"),
                     F.when(F.col("_ok"), F.col("_mn")).cast("int").alias("atoms"),
@@ -37,7 +37,7 @@ def validity(compounds: DataFrame) -> DataFrame:
 
 def atom_rows(compounds: DataFrame) -> DataFrame:
     """One row per atom line of each valid molfile."""
-    p = with_molfile(spread(compounds.select("molregno", "molfile"))).where("_ok")
+    p = with_molfile(compounds.select("molregno", "molfile")).where("_ok")
     return (p.select("molregno", F.posexplode("_mat").alias("i", "a"))
             .select("molregno", (F.col("i") + 1).cast("int").alias("atom"), F.col("a.el").alias("element"),
                     F.col("a.x").alias("x"), F.col("a.y").alias("y"), F.col("a.chg").cast("int").alias("charge"),
@@ -46,7 +46,7 @@ def atom_rows(compounds: DataFrame) -> DataFrame:
 
 def bond_rows(compounds: DataFrame) -> DataFrame:
     """One row per bond line of each valid molfile, atoms as written."""
-    p = with_molfile(spread(compounds.select("molregno", "molfile"))).where("_ok")
+    p = with_molfile(compounds.select("molregno", "molfile")).where("_ok")
     return (p.select("molregno", F.posexplode("_mbd").alias("i", "b"))
             .select("molregno", (F.col("i") + 1).cast("int").alias("bond"), F.col("b.a").cast("int").alias("a"),
                     F.col("b.b").cast("int").alias("b"), F.col("b.t").cast("int").alias("bond_type"),
