@@ -11,18 +11,21 @@ spelled and its whole-word probability, and that of an unseen word is half its
 spelled one.
 
 Probabilities use interpolated Witten-Bell smoothing, so the bytes after any
-context add up to one. A context becomes a state if it makes up at least one in
-200,000 of the training bytes, which bounds the tables at any corpus size.
+context add up to one. Every context seen in training counts. Those that make up
+at least one in 200,000 of the training bytes are states of the automaton, which
+every task holds; the others stay in a table that grows with the corpus. Words
+with a byte after such a rare context are listed, and their weights are joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from itertools import repeat
+from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ from ringdex.llm.text import in_fold, map_rows
 from ringdex.session import materialize, scratch_path
 
 ORDER = 5
-MIN_SHARE = 5e-6
+MIN_SHARE = 5e-6                # contexts with this share of the training bytes are known to every task
 END = 0x0A                      # closes a text; words hold no line feed
 STEP = 512                      # bytes that one lane of a walk reads
 CHUNK = 2 << 20
@@ -42,6 +45,12 @@ def symbols(text: bytes | None) -> bytes:
     return b" ".join([*(text or b"").lower().split(), b"\n"])
 
 
+def _pack(data: np.ndarray) -> np.ndarray:
+    """Every five-byte sequence as one number."""
+    s = data.astype(np.int64)
+    return sum(s[k:len(s) - ORDER + 1 + k] << (8 * (ORDER - 1 - k)) for k in range(ORDER))
+
+
 def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(gram, n): occurrences of every five-byte sequence, packed into a long; texts start after five ends."""
     def make():
@@ -49,10 +58,8 @@ def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
             grams, counts = [], []
             data = b"".join([b"\n" * (ORDER - 1) + symbols(t) for t in texts])
             for at in range(0, len(data), CHUNK):
-                s = np.frombuffer(data[at:at + CHUNK + ORDER - 1], np.uint8).astype(np.int64)
-                codes = sum(s[k:len(s) - ORDER + 1 + k] << (8 * (ORDER - 1 - k)) for k in range(ORDER))
                 # Sequences that run from one text into the next end in a padding byte.
-                g, n = np.unique(codes, return_counts=True)
+                g, n = np.unique(_pack(np.frombuffer(data[at:at + CHUNK + ORDER - 1], np.uint8)), return_counts=True)
                 grams.append(g)
                 counts.append(n)
             return {"gram": np.concatenate(grams), "n": np.concatenate(counts)}
@@ -72,6 +79,7 @@ class Automaton:
         """grams: by context length, the packed (context, byte) sequences and their counts."""
         contexts = {0: np.zeros(1, np.int64)} | {k: np.unique(g >> 8) for k, (g, _) in grams.items() if k}
         first = dict(zip(contexts, np.cumsum([0, *map(len, contexts.values())]).tolist(), strict=False))
+        self.contexts, self.first = contexts, first
         size = sum(map(len, contexts.values()))
         seen = np.unique(np.concatenate([[END, 0x20], *(g & 0xFF for g, _ in grams.values())]))
         self.column = np.full(256, len(seen), np.int64)
@@ -103,8 +111,26 @@ class Automaton:
         for _ in range(ORDER):
             self.start = int(self.next[self.start, self.column[END]])
 
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Length and number of the state in which the last byte of each five-byte sequence is read."""
+        length, state = np.zeros(len(grams), np.int64), np.zeros(len(grams), np.int64)
+        for k, known in self.contexts.items():
+            if k and len(known):
+                tail = (grams >> 8) & ((1 << 8 * k) - 1)
+                at = np.minimum(np.searchsorted(known, tail), len(known) - 1)
+                found = known[at] == tail
+                length[found], state[found] = k, self.first[k] + at[found]
+        return length, state
+
     def token_scores(self, texts: list[bytes | None]) -> np.ndarray:
-        """log10 probability of every word (with its space) and end of all texts, in order.
+        """log10 probability of every word (with its space) and end of all texts, in order."""
+        return self.walk(texts)[0]
+
+    def walk(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray, np.ndarray]:
+        """token_scores, whether all bytes of a token were read in states of full length, and where tokens stand.
+
+        The last three are a byte string and the start and end in it of every
+        token with the four bytes before it.
 
         Texts are laid end to end and cut into lanes that are walked side by
         side. A lane first reads the few bytes before it, after which its state
@@ -112,16 +138,19 @@ class Automaton:
         """
         warm, kinds = ORDER - 1, self.next.shape[1]
         data = [symbols(t) for t in texts]
-        plain = np.frombuffer(b"\n" * warm + b"".join(b"\n" * warm + d for d in data), np.uint8)
+        joined = b"\n" * warm + b"".join(b"\n" * warm + d for d in data)
+        plain = np.frombuffer(joined, np.uint8)
         lanes = -(-(len(plain) - warm) // STEP)
         flat = self.column[np.pad(plain, (0, lanes * STEP + warm - len(plain)), constant_values=END)]
         view = np.lib.stride_tricks.sliding_window_view(flat, STEP + warm)[::STEP]
         state, scores = np.full(lanes, self.start, np.int64), np.empty((STEP, lanes), np.float32)
+        short, full = np.empty((STEP, lanes), bool), self.first.get(warm, 0)
         nexts, log = self.next.reshape(-1), self.log.reshape(-1)
         for i in range(STEP + warm):
             arc = state * kinds + view[:, i]
             if i >= warm:
                 scores[i - warm] = log[arc]
+                short[i - warm] = state < full
             state = nexts[arc].astype(np.int64)
         total = np.r_[0.0, np.cumsum(scores.T.reshape(-1), dtype=np.float64)]
         text_ends = np.cumsum([warm + len(d) for d in data])
@@ -129,12 +158,12 @@ class Automaton:
         stops = np.sort(np.r_[last + 1, text_ends])
         starts = np.r_[0, stops[:-1]]
         starts[np.searchsorted(stops, np.r_[0, text_ends[:-1]], side="right")] += warm  # padding before a text
-        return total[stops] - total[starts]
+        shorts = np.r_[0, np.cumsum(short.T.reshape(-1))]
+        return total[stops] - total[starts], shorts[stops] == shorts[starts], joined, starts, stops + warm
 
 
-def train(docs: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE) -> Automaton:
-    """Count all texts and build the automaton. At most 1 / min_share contexts of each length are fetched."""
-    counts = materialize(count_ngrams(docs, text_col))
+def build_automaton(counts: DataFrame, min_share: float = MIN_SHARE) -> Automaton:
+    """The automaton of the frequent contexts; at most 1 / min_share contexts of each length are fetched."""
     total, grams = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], {}
     for k in range(ORDER):
         level = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
@@ -145,6 +174,64 @@ def train(docs: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE)
     return Automaton(grams)
 
 
+def train(docs: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE) -> Automaton:
+    """Count all texts and build the automaton of their frequent contexts."""
+    return build_automaton(materialize(count_ngrams(docs, text_col)), min_share)
+
+
+def _smooth(model: Automaton, gram: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each sequence, given all counts of the contexts that are no states."""
+    length, state = model.find(gram)
+    p = 10.0 ** model.log[state, model.column[gram & 0xFF]].astype(np.float64)
+    for k in range(1, ORDER):
+        rows = np.flatnonzero(length < k)
+        kinds, kind = np.unique(gram[rows] & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        contexts, context = np.unique(kinds >> 8, return_inverse=True)
+        seen = np.bincount(kind, n[rows], len(kinds))
+        total = np.bincount(context, seen, len(contexts))[context][kind]
+        different = np.bincount(context, seen > 0, len(contexts))[context][kind]
+        p[rows] = np.where(total > 0, (seen[kind] + different * p[rows]) / np.maximum(total + different, 1), p[rows])
+    return np.log10(p)
+
+
+def _store(df: DataFrame, name: str) -> DataFrame:
+    """Compute a large table once; its files are compressed, unlike those of a checkpoint."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.parquet(path)
+
+
+def _rare_weights(counts: DataFrame, wanted: DataFrame, shared: Broadcast) -> DataFrame:
+    """(gram, weight) for the wanted sequences, whose contexts are no states of full length.
+
+    Sequences meet by the shortest end of their context that is no state. All
+    counts that bear on them have that end too, and it is rare, so that no
+    group is large.
+    """
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value[0]
+        for batch in batches:
+            gram, n = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
+            length = model.find(gram)[0]
+            rare = length < ORDER - 1
+            gram, n, length = gram[rare], n[rare], length[rare] + 1
+            yield pa.RecordBatch.from_pydict({"end": length << 32 | (gram >> 8) & ((1 << 8 * length) - 1), "gram": gram, "n": n})
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, rest = shared.value[0], np.empty((3, 0), np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                rest = np.c_[rest, np.array([batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)], np.int64)]
+            # The last group may go on in the next batch.
+            cut = rest.shape[1] if batch is None else int(np.searchsorted(rest[0], rest[0, -1:]).sum())
+            (_, gram, n), rest = rest[:, :cut], rest[:, cut:]
+            asked = n == 0
+            yield pa.RecordBatch.from_pydict({"gram": gram[asked], "weight": _smooth(model, gram, n)[asked]})
+    rows = counts.select("gram", "n").unionByName(wanted.select("gram", F.lit(0).cast("long").alias("n")))
+    return (rows.mapInArrow(place, "end long, gram long, n long").repartition("end").sortWithinPartitions("end")
+            .mapInArrow(weigh, "gram long, weight double"))
+
+
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, n) over all texts; every text also counts one end token, written as a line feed."""
     def make():
@@ -157,10 +244,8 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return map_rows(rows, make, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _walk(docs: DataFrame, model: Automaton, frequent: dict[bytes, int], total: int, scale: float) -> DataFrame:
-    """Sums over the end and the frequent words of every text; other words are listed with their spelled scores."""
-    shared = docs.sparkSession.sparkContext.broadcast((model, frequent))
-
+def _walk(docs: DataFrame, shared: Broadcast, total: int, scale: float) -> DataFrame:
+    """Sums over the tokens of every text whose counts and contexts every task knows; the others are listed."""
     def make():
         walker, counts = shared.value
         first, done = TaskContext.get().partitionId() << 40, 0
@@ -169,51 +254,81 @@ def _walk(docs: DataFrame, model: Automaton, frequent: dict[bytes, int], total:
             nonlocal done
             words = [[*(t or b"").lower().split(), b"\n"] for t in texts]
             sizes = np.array(list(map(len, words)))
-            flat, spelled = [w for row in words for w in row], walker.token_scores(texts)
+            flat = [w for row in words for w in row]
+            spelled, full, data, begin, end = walker.walk(texts)
             n = np.fromiter(map(counts.get, flat, repeat(0)), np.float64, len(flat))
-            rare, starts = np.flatnonzero(n == 0), np.r_[0, np.cumsum(sizes)[:-1]]
-            base = np.where(n > 0, np.log10((n + 0.5) / scale), 0.0)
-            score = np.where(n > 0, np.log10(np.maximum((n / max(total, 1) + 10.0**spelled) / 2, 1e-300)), 0.0)
+            known = full & (n > 0)
+            rare, starts = np.flatnonzero(~known), np.r_[0, np.cumsum(sizes)[:-1]]
+            base = np.where(known, np.log10((n + 0.5) / scale), 0.0)
+            score = np.where(known, np.log10(np.maximum((n / max(total, 1) + 10.0**spelled) / 2, 1e-300)), 0.0)
             row = np.arange(first + done, first + done + len(texts))
             done += len(texts)
             offsets = np.searchsorted(rare, np.r_[starts, len(flat)])
-            listed = pa.StructArray.from_arrays([pa.array([flat[i] for i in rare.tolist()], pa.binary()),
-                                                 pa.array(spelled[rare])], ["word", "spelled"])
-            return {"row": row, "doc_id": ids, "n_tokens": sizes, "n_known": np.add.reduceat((n > 0).astype(np.int64), starts),
+            listed = pa.array([data[a:b] for a, b in zip(begin[rare].tolist(), end[rare].tolist(), strict=True)], pa.binary())
+            return {"row": row, "doc_id": ids, "n_tokens": sizes, "n_known": np.add.reduceat(known.astype(np.int64), starts),
                     "base": np.add.reduceat(base, starts), "score": np.add.reduceat(score, starts),
                     "rare": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), listed)}
         return step
-    return map_rows(docs, make, "row long, doc_id long, n_tokens long, n_known long, base double, score double, "
-                                "rare array<struct<word: binary, spelled: double>>")
+    return map_rows(docs, make, "row long, doc_id long, n_tokens long, n_known long, base double, score double, rare array<binary>")
+
+
+def _spell(tokens: DataFrame, shared: Broadcast) -> DataFrame:
+    """Per listed token: a number, the score of the bytes read in states of full length, and the sequences of the others."""
+    def make():
+        model = shared.value[0]
+        done = TaskContext.get().partitionId() << 40
+
+        def step(_, tokens):
+            nonlocal done
+            number = np.arange(done, done + len(tokens))
+            done += len(tokens)
+            sizes = np.array(list(map(len, tokens)))
+            owner = np.repeat(np.arange(len(tokens)), sizes - (ORDER - 1))
+            gram = _pack(np.frombuffer(b"".join(tokens), np.uint8))[np.arange(len(owner)) + (ORDER - 1) * owner]
+            length, state = model.find(gram)
+            rare = length < ORDER - 1
+            known = np.where(rare, 0.0, model.log[state, model.column[gram & 0xFF]])
+            offsets = np.searchsorted(owner[rare], np.arange(len(tokens) + 1))
+            return {"number": number, "token": pa.array(tokens, pa.binary()), "spelled": np.bincount(owner, known, len(tokens)),
+                    "grams": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(gram[rare]))}
+        return step
+    return map_rows(tokens.select(F.lit(0).alias("_"), "token"), make, "number long, token binary, spelled double, grams array<long>")
 
 
-def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
+                    min_share: float = MIN_SHARE) -> DataFrame:
     """Learn from the rows where `training` holds, score all rows.
 
     Per row: doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (log10 probability under word counts
     with one half added) and score (that of the n-gram model). Null texts count
     as empty; without training rows both models are uniform. Words that make up
-    a millionth of the corpus or more (so at most a million) are looked up in
-    each task, the others are joined with their counts.
+    a millionth of the corpus or more (so at most a million) and contexts with
+    a share of `min_share` are looked up in each task. The counts of all others
+    are joined; `min_share` does not change the scores.
     """
     learned = docs.where(training)
-    counts = materialize(count_words(learned, text_col))
+    counts = _store(count_words(learned, text_col), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale = total + 0.5 * (kinds + 1)
     table = counts.where(F.col("n") >= FREQUENT * total).toPandas()
     frequent = dict(zip(map(bytes, table["word"]), table["n"].tolist(), strict=True))
-    path = scratch_path(docs.sparkSession, "scored-texts")
+    grams = _store(count_ngrams(learned, text_col), "sequence-counts")
+    shared = docs.sparkSession.sparkContext.broadcast((build_automaton(grams, min_share), frequent))
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col))
-    _walk(slim, train(learned, text_col), frequent, total, scale).write.parquet(path)
-    scored = docs.sparkSession.read.parquet(path)
-    whole = F.col("n") / F.lit(max(total, 1))
-    rare = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.spelled")
-            .join(counts, "word", "left").groupBy("row")
-            .agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale))).alias("rare_base"),
-                 F.sum(F.when(F.col("n") > 0, F.log10((whole + F.pow(F.lit(10.0), "spelled")) / 2))
-                       .otherwise(F.col("spelled") - F.log10(F.lit(2.0)))).alias("rare_score"),
-                 F.count("n").alias("rare_known")))
+    scored = _store(_walk(slim, shared, total, scale), "scored-texts")
+    listed = scored.select("row", F.explode("rare").alias("token"))
+    tokens = _store(_spell(listed.select("token").distinct(), shared), "listed-tokens")
+    wanted = tokens.select("number", F.explode("grams").alias("gram"))
+    weights = _store(_rare_weights(grams, wanted.select("gram").distinct(), shared), "sequence-weights")
+    joined = wanted.join(weights, "gram").groupBy("number").agg(F.sum("weight").alias("weight"))
+    word = F.expr(f"IF(octet_length(token) = {ORDER}, X'0A', substring(token, {ORDER}, octet_length(token) - {ORDER}))")
+    whole, spelled = F.col("n") / F.lit(max(total, 1)), F.col("spelled") + F.coalesce("weight", F.lit(0.0))
+    values = tokens.drop("grams").join(joined, "number", "left").withColumn("word", word).join(counts, "word", "left").select(
+        "token", "n", F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale)).alias("one_base"),
+        F.when(F.col("n") > 0, F.log10((whole + F.pow(F.lit(10.0), spelled)) / 2)).otherwise(spelled - F.log10(F.lit(2.0))).alias("one_score"))
+    rare = listed.join(values, "token").groupBy("row").agg(
+        F.sum("one_base").alias("rare_base"), F.sum("one_score").alias("rare_score"), F.count("n").alias("rare_known"))
     return (scored.drop("rare").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ringdex.llm import (decontaminate, language, language_model, pieces, quality, repeats, sharding, simhash,
                          token_counts, token_files)
@@ -139,6 +140,37 @@ def test_automaton_walk_and_probabilities(docs):
     assert np.allclose(model.token_scores([plain(t) for t in TEXTS]), want, atol=1e-3)
 
 
+@pytest.mark.parametrize("options", [{}, {"min_share": 0.003}, {"min_share": 0.2}])
+def test_rare_contexts_count_as_much_as_they_occur(spark, options):
+    # Made-up text: 600,000 bytes of a few words, and words that occur once or twice.
+    texts = [" ".join(rng.choice(STEMS) for _ in range(1200)) + f" qu{i % 70}ix" for i in range(100)] + ["Xylo qu7ix zq", "", "of the qu99ix"]
+    texts = [plain(t) for t in texts]
+    grams, words = Counter(), Counter()
+    for t in texts:
+        s = b"\n" * 4 + language_model.symbols(t)
+        grams.update(s[i - k:i + 1] for i in range(4, len(s)) if s[i - 1:i + 1] != b"\n\n" for k in range(5))
+        words.update([*t.lower().split(), b"\n"])
+    after = {}
+    for g, n in grams.items():
+        after.setdefault(g[:-1], []).append(n)
+
+    def probability(context, byte):
+        shorter = probability(context[1:], byte) if context else 1 / 256
+        seen = after.get(context, [])
+        return (grams[context + byte] + len(seen) * shorter) / (sum(seen) + len(seen)) if seen else shorter
+    rows = [(i, t.decode()) for i, t in enumerate(texts)]
+    found = by_id(language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True), **options))
+    for i in range(97, len(texts)):
+        s, want, spelled = b"\n" * 4 + language_model.symbols(texts[i]), 0.0, 1.0
+        tokens = iter([*texts[i].lower().split(), b"\n"])
+        for at in range(4, len(s)):
+            spelled *= probability(s[at - 4:at], s[at:at + 1])
+            if s[at] in b" \n":
+                want += math.log10((words[next(tokens)] / words.total() + spelled) / 2)
+                spelled = 1.0
+        assert found[i].score == pytest.approx(want, rel=1e-5), i
+
+
 def repeats_by_counting(texts):
     counts = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
     for t in texts:
