@@ -17,6 +17,8 @@ from ringdex.llm import decontaminate, pieces, quality, repeats, simhash
 from ringdex.llm.text import read_benchmark, read_documents
 from ringdex.session import scratch_path
 
+PASSAGE_WORDS = 51              # repeated passages of so many words are cut out
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
@@ -29,8 +31,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes and more that occur more than once out of the texts."""
-    return repeats.without_repeats(docs)
+    """Cut passages of over 50 words that occur more than once out of the texts."""
+    shortest = 2 * PASSAGE_WORDS - 1  # bytes: one for each word and each space between them
+    return repeats.without_repeats(docs, window=shortest, least_words=PASSAGE_WORDS)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

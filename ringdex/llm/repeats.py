@@ -1,6 +1,6 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-Every window of 400 bytes is assigned to its minimizer, the 32-byte string in it
+Every window of 400 bytes, or of another length, is assigned to its minimizer, the 32-byte string in it
 with the least hash. Equal windows have equal minimizers, so neighbouring
 windows with a common minimizer travel together as one piece, and pieces only
 need comparing with pieces of the same minimizer. Minimizers that occur once are
@@ -10,10 +10,10 @@ Pieces of the same minimizer are indexed together by the run-length form of
 their Burrows-Wheeler transform. The longest match of each position elsewhere in
 the index is computed at the first and last position of each run only; along the
 text, every other position's match is one shorter than that of the position
-before it. Matches of 400 bytes and more mark repeated windows.
+before it. Matches as long as a window mark repeated windows.
 
 A minimizer shared by very many different pieces is split further by minimizers
-of 200 bytes, and then by the whole window, where counting equal pieces is
+of half a window, and then by the whole window, where counting equal pieces is
 enough. No group is cut short.
 """
 
@@ -27,16 +27,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringdex.llm.text import map_rows
+from ringdex.llm.text import SPACE, map_rows
 from ringdex.session import materialize, scratch_path
 
 WINDOW = 400
-GRAMS = (32, 200, WINDOW)   # minimizer lengths, each for the groups that are too large under the one before
 GROUP_PIECES = 1000         # a group with more different pieces is split further
 BLOCK = 500_000             # bytes of pieces that are indexed together, whole groups only
 SEGMENT = 1 << 20           # windows of a text that are cut at a time
 
 
+def minimizer_lengths(window: int) -> tuple[int, int, int]:
+    """Each is for the groups that are too large under the one before."""
+    if window < 80:
+        raise ValueError("windows need 80 bytes at least")
+    return 32, window // 16 * 8, window
+
+
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
     """64-bit hash of every string of `size` bytes."""
     if size > 64:  # a polynomial over running sums; odd factors have inverses modulo 2^64
@@ -54,19 +60,19 @@ def _hashes(data: np.ndarray, size: int) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def cut_pieces(text: bytes, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut_pieces(text: bytes, gram: int, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and minimizer hash of each piece of a text."""
     out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-    for begin in range(0, len(text) - WINDOW + 1, SEGMENT):
-        data = np.frombuffer(text[begin:begin + SEGMENT + WINDOW - 1], np.uint8)
-        h, span = _hashes(data, gram), WINDOW - gram + 1
+    for begin in range(0, len(text) - window + 1, SEGMENT):
+        data = np.frombuffer(text[begin:begin + SEGMENT + window - 1], np.uint8)
+        h, span = _hashes(data, gram), window - gram + 1
         # Least hash of each window, the leftmost of equal ones: block-wise running minima from both sides.
         place = np.arange(len(h), dtype=np.uint64)
         key = np.pad((h >> np.uint64(21) << np.uint64(21)) | place, (0, -len(h) % span), constant_values=2**64 - 1)
         blocks = key.reshape(-1, span)
         ahead = np.minimum.accumulate(blocks, axis=1).reshape(-1)
         behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
-        windows = len(data) - WINDOW + 1
+        windows = len(data) - window + 1
         least = (np.minimum(behind[:windows], ahead[span - 1:span - 1 + windows]) & np.uint64((1 << 21) - 1)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
         out.append((first + begin, np.diff(np.r_[first, windows]), h[least[first]]))
@@ -115,23 +121,23 @@ def longest_matches(text: np.ndarray) -> np.ndarray:
     return best
 
 
-def _mark_block(pieces: list[tuple[bytes, bytes]]) -> Iterator[tuple[bytes, int, int]]:
+def _mark_block(pieces: list[tuple[bytes, bytes]], window: int) -> Iterator[tuple[bytes, int, int]]:
     """(piece, first window, windows) for the windows that occur twice in these different pieces."""
     sizes = np.array([len(content) + 1 for _, content in pieces])
     text = np.frombuffer(b"".join(content + b"\0" for _, content in pieces), np.uint8).astype(np.int64) + 1
     ends = np.cumsum(sizes)
     text[ends - 1] = 0  # matches do not cross this separator
-    long = longest_matches(text) >= WINDOW
+    long = longest_matches(text) >= window
     for (name, content), start in zip(pieces, (ends - sizes).tolist(), strict=True):
-        windows = np.r_[False, long[start:start + len(content) - WINDOW + 1], False]
+        windows = np.r_[False, long[start:start + len(content) - window + 1], False]
         edges = np.flatnonzero(windows[1:] != windows[:-1]).reshape(-1, 2)
         yield from ((name, a, b - a) for a, b in edges.tolist())
 
 
-def _index_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_groups(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Rows (gram, piece, content) sorted by gram, to marked windows; groups are never split between blocks."""
     def flush(block):
-        piece, first, windows = zip(*found, strict=True) if (found := [*_mark_block(block)]) else ((), (), ())
+        piece, first, windows = zip(*found, strict=True) if (found := [*_mark_block(block, window)]) else ((), (), ())
         return pa.RecordBatch.from_arrays([pa.array(piece, pa.binary()), pa.array(first, pa.int64()), pa.array(windows, pa.int64())],
                                           ["piece", "first", "windows"])
     block, size, group, last = [], 0, [], None
@@ -149,7 +155,7 @@ def _index_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield flush(block)
 
 
-def _pieces(texts: DataFrame, gram: int, with_content: bool) -> DataFrame:
+def _pieces(texts: DataFrame, gram: int, window: int, with_content: bool) -> DataFrame:
     """Pieces of (owner, content, grams): all, or those whose minimizer is in `grams` if that is not null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,13 +163,13 @@ def _pieces(texts: DataFrame, gram: int, with_content: bool) -> DataFrame:
                 part = batch.slice(at, 200)
                 cols: list[list] = [[] for _ in range(5)]
                 for owner, text, grams in zip(*(part.column(i).to_pylist() for i in range(3)), strict=True):
-                    first, windows, hashes = cut_pieces(text, gram)
+                    first, windows, hashes = cut_pieces(text, gram, window)
                     hashes = hashes.astype(np.int64)
                     if grams is not None:
                         keep = np.isin(hashes, np.array(grams, np.int64))
                         first, windows, hashes = first[keep], windows[keep], hashes[keep]
                     for f, w, h in zip(first.tolist(), windows.tolist(), hashes.tolist(), strict=True):
-                        content = text[f:f + w + WINDOW - 1]
+                        content = text[f:f + w + window - 1]
                         name = xxhash.xxh3_128_digest(content)
                         for col, value in zip(cols, (h, name, content) if with_content else (owner, name, f, w), strict=False):
                             col.append(value)
@@ -175,44 +181,45 @@ def _pieces(texts: DataFrame, gram: int, with_content: bool) -> DataFrame:
         run, "gram long, piece binary, content binary" if with_content else "owner binary, piece binary, at long, n long")
 
 
-def _repeated(texts: DataFrame, level: int = 0) -> DataFrame:
+def _repeated(texts: DataFrame, window: int, level: int = 0) -> DataFrame:
     """(owner, first, windows): runs of windows that occur again, in this or another of these different texts."""
-    places = _pieces(texts, GRAMS[level], False)
-    contents = (_pieces(texts, GRAMS[level], True).groupBy("piece")
+    gram = minimizer_lengths(window)[level]
+    places = _pieces(texts, gram, window, False)
+    contents = (_pieces(texts, gram, window, True).groupBy("piece")
                 .agg(F.first("gram").alias("gram"), F.first("content").alias("content"), F.count(F.lit(1)).alias("copies")))
     path = scratch_path(texts.sparkSession, "pieces")
     contents.write.parquet(path)
     contents = texts.sparkSession.read.parquet(path)
     whole = contents.where("copies > 1").select("piece", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("windows"))
     marks = whole
-    if GRAMS[level] < WINDOW:
+    if gram < window:
         groups = contents.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
         several = contents.join(groups, "gram")
         indexed = (several.where(F.col("kinds") <= GROUP_PIECES).select("gram", "piece", "content")
                    .repartition("gram").sortWithinPartitions("gram")
-                   .mapInArrow(_index_groups, "piece binary, first long, windows long"))
+                   .mapInArrow(lambda batches: _index_groups(batches, window), "piece binary, first long, windows long"))
         marks = materialize(marks.unionByName(indexed))
         crowded = several.where((F.col("kinds") > GROUP_PIECES)).select(
             F.col("piece").alias("owner"), "content", F.lit(None).cast("array<long>").alias("grams"))
         if not groups.where(F.col("kinds") > GROUP_PIECES).isEmpty():
-            marks = marks.unionByName(_repeated(crowded, level + 1).withColumnRenamed("owner", "piece"))
+            marks = marks.unionByName(_repeated(crowded, window, level + 1).withColumnRenamed("owner", "piece"))
     return places.join(marks, "piece").select(
         "owner", (F.col("at") + F.col("first")).alias("first"), F.coalesce("windows", "n").alias("windows"))
 
 
-def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """(text_key, text, spans) for every different text that holds repeated strings but has no equal copy.
 
-    text is binary, spans are the covered byte ranges (start, end), ascending
-    and apart. text_key is the MD5 of the text.
+    text is binary, spans are the byte ranges (start, end) in which every window
+    is repeated, ascending; their ends may overlap. text_key is the MD5 of the text.
     """
     spark = docs.sparkSession
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    keyed = docs.select(F.unhex(F.md5(raw)).alias("text_key"), raw.alias("text")).where(F.octet_length("text") >= WINDOW)
+    keyed = docs.select(F.unhex(F.md5(raw)).alias("text_key"), raw.alias("text")).where(F.octet_length("text") >= window)
 
     def make():
         def step(keys, texts):
-            found = [cut_pieces(t, GRAMS[0]) for t in texts]
+            found = [cut_pieces(t, minimizer_lengths(window)[0], window) for t in texts]
             rows = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])
             return {"text_key": keys.take(pa.array(rows)), "at": np.concatenate([f[0] for f in found]),
                     "gram": np.concatenate([f[2] for f in found]).astype(np.int64)}
@@ -229,10 +236,10 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     path = scratch_path(spark, "texts-with-repeats")
     texts.join(wanted, "text_key").write.parquet(path)
     texts = spark.read.parquet(path)
-    runs = _repeated(texts.withColumnRenamed("text_key", "owner"))
-    byte_runs = F.array_sort(F.collect_set(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("windows") + WINDOW - 1).alias("end"))))
-    merged = F.expr("""aggregate(runs, CAST(array() AS array<struct<start: bigint, end: bigint>>), (done, r) ->
-        IF(size(done) > 0 AND r.start <= element_at(done, -1).end,
+    runs = _repeated(texts.withColumnRenamed("text_key", "owner"), window)
+    byte_runs = F.array_sort(F.collect_set(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end"))))
+    merged = F.expr(f"""aggregate(runs, CAST(array() AS array<struct<start: bigint, end: bigint>>), (done, r) ->
+        IF(size(done) > 0 AND r.start <= element_at(done, -1).end - {window - 1},
            concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start,
                   'end', greatest(element_at(done, -1).end, r.end)))),
            concat(done, array(r))))""")
@@ -240,15 +247,32 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return texts.where("copies = 1").join(spans, "text_key").select("text_key", F.col("content").alias("text"), "spans")
 
 
-def _cut(with_text: bool):
+def count_whole_words(text: bytes, start: int, end: int) -> int:
+    """Words of text[start:end], without those that begin before or go on after it."""
+    def splits_word(at: int) -> bool:
+        return 0 < at < len(text) and all(c > 127 or chr(c).isalnum() for c in text[at - 1:at + 1])
+    return len(text[start:end].split()) - splits_word(start) - splits_word(end)
+
+
+def _cut(with_text: bool, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from hashlib import sha256
         for batch in batches:
             rows = []
             for key, text, spans in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(text)]
+                gone: list[list[int]] = []
+                for start, end in ((s["start"], s["end"]) for s in spans):
+                    if least_words and count_whole_words(text, start, end) < least_words:
+                        continue
+                    if gone and start <= gone[-1][1]:
+                        gone[-1][1] = max(end, gone[-1][1])
+                    else:
+                        gone.append([start, end])
+                if not gone:
+                    continue
+                edges = [0, *(x for span in gone for x in span), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((key, len(text) - len(kept), len(spans), sha256(kept).hexdigest(),
+                rows.append((key, len(text) - len(kept), len(gone), sha256(kept).hexdigest(),
                              kept.decode("utf-8", "ignore") if with_text else None))
             cols = zip(*rows, strict=True) if rows else [()] * 5
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.string(), pa.string())
@@ -257,18 +281,23 @@ def _cut(with_text: bool):
     return run
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", with_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", with_text: bool = False,
+                   window: int = WINDOW, least_words: int = 0) -> DataFrame:
     """Add `_r` to every row: n_bytes, n_removed, n_spans, kept_sha256 and, on demand, kept_text.
 
-    Each byte covered by a 400-byte string that also starts anywhere else in the
-    input, the same text included, is removed; matches do not cross texts. Null
-    texts count as empty. Of equal texts of 400 bytes and more nothing is left.
-    A character cut by the edge of a removed string is left out of kept_text.
+    Each byte covered by a string of `window` bytes that also starts anywhere else
+    in the input, the same text included, is removed; matches do not cross texts.
+    Null texts count as empty. Of equal texts of that length and more nothing is
+    left. A character cut by the edge of a removed string is left out of kept_text.
+    Repeated strings of fewer than `least_words` whole words stay.
     """
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    cut = repeated_spans(docs, text_col).mapInArrow(
-        _cut(with_text), "text_key binary, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-    copied = (docs.where(F.octet_length(text_col) >= WINDOW)
+    cut = repeated_spans(docs, text_col, window).mapInArrow(
+        _cut(with_text, least_words), "text_key binary, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    long = F.octet_length(text_col) >= window
+    if least_words:
+        long &= F.regexp_count(F.col(text_col), F.lit(f"[^{SPACE}]+")) >= least_words
+    copied = (docs.where(long)
               .groupBy(F.unhex(F.md5(raw)).alias("text_key"), F.octet_length(raw).cast("long").alias("n_removed"))
               .agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
               .select("text_key", "n_removed", F.lit(1).cast("long").alias("n_spans"), F.sha2(F.lit(""), 256).alias("kept_sha256"),
@@ -289,9 +318,9 @@ def repeat_report(docs: DataFrame) -> DataFrame:
         "doc_id", *(f"_r.{n}" for n in ("n_bytes", "n_removed", "n_spans", "kept_sha256")))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, least_words: int = 0) -> DataFrame:
     """The documents with repeated strings cut out of text, and n_chars counted anew where text changed."""
-    cut = remove_repeats(docs, with_text=True)
+    cut = remove_repeats(docs, with_text=True, window=window, least_words=least_words)
     changed = F.col("_r.n_removed") > 0
     new = {"text": F.when(changed, F.col("_r.kept_text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:

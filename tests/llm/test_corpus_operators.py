@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ringdex.llm import (decontaminate, language, language_model, pieces, quality, repeats, sharding, simhash,
                          token_counts, token_files)
 
@@ -190,6 +191,23 @@ def test_repeats(docs, monkeypatch, largest_group):
         assert tuple(found[i])[1:] == want, i
 
 
+@pytest.mark.parametrize("largest_group", [1000, 2])
+def test_pipeline_cuts_every_repeated_passage_of_over_50_words(spark, monkeypatch, largest_group):
+    monkeypatch.setattr(repeats, "GROUP_PIECES", largest_group)
+
+    def words(n, letters):
+        return " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(letters)) for _ in range(n))
+    short, usual, few = words(51, 1), words(51, 5), words(50, 7)
+    # Made-up texts; marks around the passages end the match there.
+    texts = [f"{words(30, 6)} {i}<{p}>{i} {words(30, 6)}" for p in (short, usual, few) for i in range(3)]
+    rows = [(i, t, len(t)) for i, t in enumerate(texts)]
+    found = by_id(corpus_pipeline.repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), ""))
+    for i, text in enumerate(texts):
+        passage = [short, usual, few][i // 3]
+        assert (passage in found[i].text) == (passage == few)
+        assert found[i].text == (text if passage == few else text.replace(f"<{passage}>", "")) and found[i].n_chars == len(found[i].text)
+
+
 def test_longest_matches():
     for _ in range(100):
         s = [rng.randint(0, 2) for _ in range(rng.randint(2, 40))]
