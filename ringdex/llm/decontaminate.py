@@ -127,7 +127,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  F.count(F.lit(1)).alias("seeds")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that carry no benchmark passage, with their columns as they are."""
-    found = contaminated(docs, benchmark, id_col).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col(id_col) == F.col("_found"), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents that carry no benchmark passage, with their columns as they are.
+
+    Each row is judged by its text alone; its id may be missing or repeated.
+    """
+    text = F.xxhash64(text_col)
+    found = (contaminated(docs.select(text.alias("_text"), text_col), benchmark, "_text", text_col)
+             .select(F.col("doc_id").alias("_found")).distinct())
+    return docs.join(found, text == F.col("_found"), "left_anti")

@@ -154,6 +154,11 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     A document without an id always stays. Rows with equal ids stay if their
     texts differ; equal rows are kept once.
     """
-    groups = near_duplicates(docs, shingle, radius, id_col, text_col)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti").dropDuplicates([id_col, text_col])
+    text = F.xxhash64(text_col)
+    groups = (near_duplicates(docs.select(text.alias("_text"), text_col), shingle, radius, "_text", text_col)
+              .select(F.col("doc_id").alias("_text"), F.col("component_id").alias("_group")).distinct())
+    members = materialize(docs.select(F.col(id_col).alias("_id"), text.alias("_text")).distinct().join(groups, "_text"))
+    first = materialize(members.groupBy("_group").agg(F.min("_id").alias("_first")))
+    gone = members.join(first, "_group").where("_id <> _first").select("_id", "_text")
+    return (docs.join(gone, (F.col(id_col) == F.col("_id")) & (text == F.col("_text")), "left_anti")
+            .dropDuplicates([id_col, text_col]))

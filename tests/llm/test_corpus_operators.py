@@ -262,6 +262,16 @@ def test_near_duplicate_links(spark, tile_rows):
     assert all((a ^ b).bit_count() <= 3 for a, b in links) and groups(links) == groups(close)
 
 
+def test_rows_are_dropped_by_text_not_by_id(spark):
+    a, b, c = prose(60), prose(60), " ".join(f"word{i}" for i in range(30))
+    schema = "doc_id long, text string"
+    kept = simhash.keep_first(spark.createDataFrame([(1, a), (5, a), (5, b), (7, b), (None, a)], schema)).collect()
+    assert {tuple(r) for r in kept} == {(1, a), (5, b), (None, a)} and len(kept) == 3
+    clean = decontaminate.drop_contaminated(spark.createDataFrame([(1, a), (1, c), (None, c), (None, b), (2, None)], schema),
+                                            spark.createDataFrame([(9, c)], "item_id long, text string")).collect()
+    assert {tuple(r) for r in clean} == {(1, a), (None, b), (2, None)} and len(clean) == 3
+
+
 def test_fingerprint_bits():
     import xxhash
     words = plain(TEXTS[2]).lower().split()
