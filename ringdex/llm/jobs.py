@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringdex.llm import (decontaminate, language, language_model, pieces, quality, repeats, sharding, simhash,
-                         token_counts, token_files)
+from ringdex.llm import (decontaminate, language, language_model, packing, pieces, quality, repeats, sharding,
+                         simhash, token_counts, token_files)
 from ringdex.llm.text import read_benchmark, read_documents
 
 
@@ -67,3 +67,8 @@ def count_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None =
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of them."""
     return language.held_out_predictions(read_documents(spark, tables_dir))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack the token ids of all documents into sequences of 1,024."""
+    return packing.packing_report(read_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json", tokenizers))

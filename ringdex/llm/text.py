@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ASCII white space: words are the runs between these characters. bytes.split()
 # splits at exactly this set.
 SPACE = r"\x20\x09-\x0D"
+STEP_ROWS, STEP_BYTES = 1000, 4 << 20  # what a task turns into Python objects at a time
 
 
 class Memo(dict):
@@ -49,6 +52,17 @@ def in_fold(id_col: str, fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def steps(batch: pa.RecordBatch, text_col: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts of a step are few and small; a longer text makes a step of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < batch.num_rows:
+        most = int(ends[start] - sizes[start]) + STEP_BYTES
+        stop = min(max(int(np.searchsorted(ends, most, "right")), start + 1), start + STEP_ROWS)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[list, list], dict]], schema: str) -> DataFrame:
     """Apply a function of two columns (ids, texts as bytes or None) to every Arrow batch.
 
@@ -58,8 +72,6 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[list, list], dict]], sc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            # Slices keep the Python objects of one step small next to the batch itself.
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for part in steps(batch):
                 yield pa.RecordBatch.from_pydict(step(part.column(0), part.column(1).cast(pa.binary()).to_pylist()))
     return df.mapInArrow(run, schema)

@@ -12,7 +12,10 @@ tool can unpack the whole file.
 from __future__ import annotations
 
 import os
+import re
 import struct
+import sys
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -20,14 +23,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringdex.llm.text import Memo
+from ringdex.llm.text import Memo, steps
 from ringdex.session import materialize, scratch_path
 
 SKIPPABLE, TABLE, FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -36,46 +38,55 @@ MEMO_WORDS = 300_000
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
 
+def _unlike_letters() -> str:
+    """Characters that Python's \\w and \\s class otherwise than the tokenizer does, as a pattern.
+
+    These are the numerals that are no digits, the unassigned code points, and
+    four control characters.
+    """
+    odd = np.array([unicodedata.category(chr(c)) in ("No", "Nl", "Cn") for c in range(sys.maxunicode + 1)])
+    edges = np.flatnonzero(np.diff(np.r_[False, odd, False])).reshape(-1, 2).tolist()
+    return "[\\x1c-\\x1f" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in edges) + "]"
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE file, each distinct word once.
 
-    The tokenizer never joins characters across a line feed or the space before
-    a word, so a text without longer white space may be encoded word by word.
-    New words go through the tokenizer together, with its end-of-text token
-    between them. Other texts are encoded whole.
+    Texts are split as the tokenizer splits them, and each word goes through the
+    tokenizer's model once. Texts with special tokens, or with characters that the
+    split could class otherwise, go through the tokenizer whole.
     """
 
-    UNEVEN = regex.compile(r"\s\s|^\s|\s$|\0|<\|endoftext\|>")
-    BETWEEN = "<|endoftext|>"
+    USUAL = re.compile("[^\\x1c-\\x1f\xb2\xb3\xb9\xbc-\xbe\u0378-\u1fff\u2070-\U0010ffff]*")  # surely classed alike
+    WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
-        self.between = self.tokenizer.token_to_id(self.BETWEEN)
-        self.memo = Memo(self.encode_whole, MEMO_WORDS)
-
-    def encode_whole(self, text: str) -> bytes:
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        self.tokenizer.encode_special_tokens = False
-        ids = np.array(self.tokenizer.encode(self.BETWEEN.join([*words, ""]), add_special_tokens=False).ids, "<u4")
-        plain, start = ids.tobytes(), 0
-        for word, end in zip(words, (np.flatnonzero(ids == self.between) * 4).tolist(), strict=True):
-            self.memo.keep(word, plain[start:end])
-            start = end + 4
+        self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unlike = re.compile(_unlike_letters()).search
+        # The model reads bytes as letters: printable Latin-1 ones as they are, the others from U+0100 on.
+        letters, plain = sorted(pre_tokenizers.ByteLevel.alphabet()), {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = iter([c for c in letters if ord(c) > 255])
+        self.letters = {b: chr(b) if b in plain else next(others) for b in range(256)}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.memo = Memo(self._encode_word, MEMO_WORDS)
+
+    def _encode_word(self, word: str) -> bytes:
+        found = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        return b"".join([self.packed[t.id] for t in found])
+
+    def _splits_alike(self, text: str) -> bool:
+        return not any(s in text for s in self.special) and (
+            self.USUAL.fullmatch(text) is not None or self.unlike(text) is None)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        rows = [None if self.UNEVEN.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
-        memo = self.memo
-        new = {w for row in rows if row for w in row if w not in memo and w not in memo.older}
-        if new:
-            self._learn(list(new))
-        return [self.encode_whole(t) if row is None else b"".join([memo[w] for w in row])
-                for t, row in zip(texts, rows, strict=True)]
+        words, look_up, packed = self.WORD.findall, self.memo.__getitem__, self.packed
+        return [b"".join(map(look_up, words(t))) if self._splits_alike(t) else
+                b"".join([packed[i] for i in self.tokenizer.encode(t, add_special_tokens=False).ids]) for t in texts]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}  # kept between the tasks of one Python worker
@@ -156,8 +167,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
         def rows():
             for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    part = batch.slice(at, 500).to_pydict()
+                for part in (step.to_pydict() for step in steps(batch)):
                     found = encode([t or "" for t in part["text"]])
                     yield from ((i, ids + end) for i, ids in zip(part["doc_id"], found, strict=True))
         todo = rows()
