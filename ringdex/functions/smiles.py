@@ -61,13 +61,14 @@ _KIND = f"""CASE
   ELSE 'X' END"""
 
 # The fold. State: n atoms so far; p current atom (0 = none); st branch stack;
-# b pending bond symbol; rl open ring labels (with the label's token position);
-# bd bonds (a, b, symbol, closure, written position of the bond at a and at b);
+# b pending bond symbol; l kind of the last token; rl open ring labels (with the
+# label's token position); bd bonds (a, b, symbol, closure, whether the symbol is
+# written from b, written position of the bond at a and at b);
 # par parent atom per atom; cm component label per atom; e error seen.
 _INIT = """named_struct(
-  'n', 0, 'p', 0, 'st', cast(array() as array<int>), 'b', '',
+  'n', 0, 'p', 0, 'st', cast(array() as array<int>), 'b', '', 'l', '',
   'rl', cast(array() as array<struct<l:string,a:int,s:string,q:int>>),
-  'bd', cast(array() as array<struct<a:int,b:int,s:string,c:boolean,pa:int,pb:int>>),
+  'bd', cast(array() as array<struct<a:int,b:int,s:string,c:boolean,w:boolean,pa:int,pb:int>>),
   'par', cast(array() as array<int>), 'cm', cast(array() as array<int>), 'e', false)"""
 
 _OPEN = "filter(s.rl, r -> r.l = k.t)"
@@ -79,15 +80,15 @@ _STEP = f"""(s, k) -> named_struct(
                 WHEN 'D' THEN 0 ELSE s.p END,
   'st', CASE k.k WHEN 'O' THEN concat(s.st, array(s.p))
                  WHEN 'C' THEN slice(s.st, 1, greatest(size(s.st) - 1, 0)) ELSE s.st END,
-  'b', CASE k.k WHEN 'B' THEN k.t ELSE '' END,
+  'b', CASE k.k WHEN 'B' THEN k.t ELSE '' END, 'l', k.k,
   'rl', CASE WHEN k.k <> 'R' OR s.p = 0 THEN s.rl
              WHEN size({_OPEN}) > 0 THEN filter(s.rl, r -> r.l <> k.t)
              ELSE concat(s.rl, array(named_struct('l', k.t, 'a', s.p, 's', s.b, 'q', k.i))) END,
   'bd', CASE WHEN k.k = 'A' AND s.p > 0
-               THEN concat(s.bd, array(named_struct('a', s.p, 'b', s.n + 1, 's', s.b, 'c', false, 'pa', k.i, 'pb', -1)))
+               THEN concat(s.bd, array(named_struct('a', s.p, 'b', s.n + 1, 's', s.b, 'c', false, 'w', false, 'pa', k.i, 'pb', -1)))
              WHEN k.k = 'R' AND s.p > 0 AND size({_OPEN}) > 0
                THEN concat(s.bd, array(named_struct('a', {_HIT}.a, 'b', s.p,
-                    's', IF({_HIT}.s <> '', {_HIT}.s, s.b), 'c', true, 'pa', {_HIT}.q, 'pb', k.i)))
+                    's', IF({_HIT}.s <> '', {_HIT}.s, s.b), 'c', true, 'w', {_HIT}.s = '', 'pa', {_HIT}.q, 'pb', k.i)))
              ELSE s.bd END,
   'par', IF(k.k = 'A', concat(s.par, array(s.p)), s.par),
   'cm', CASE WHEN k.k = 'A' THEN concat(s.cm, array(IF(s.p > 0, s.cm[s.p - 1], s.n + 1)))
@@ -97,9 +98,10 @@ _STEP = f"""(s, k) -> named_struct(
   'e', s.e OR CASE k.k
       WHEN 'B' THEN s.p = 0 OR s.b <> ''
       WHEN 'O' THEN s.p = 0 OR s.b <> ''
-      WHEN 'C' THEN size(s.st) = 0 OR s.b <> ''
+      WHEN 'C' THEN size(s.st) = 0 OR s.b <> '' OR s.l = 'O'
       WHEN 'D' THEN s.p = 0 OR s.b <> ''
-      WHEN 'R' THEN s.p = 0
+      WHEN 'R' THEN s.p = 0 OR (size({_OPEN}) > 0 AND ({_HIT}.a = s.p OR
+                    exists(s.bd, x -> x.a = least({_HIT}.a, s.p) AND x.b = greatest({_HIT}.a, s.p))))
       WHEN 'X' THEN true
       ELSE false END)"""
 

@@ -44,14 +44,15 @@ def with_graph(df: DataFrame, text: str, hydrogens: bool = True) -> DataFrame:
     """Add the parse of SMILES column `text`.
 
     valid: the text is well-formed SMILES (every character part of a token,
-    balanced branches, bonds and ring labels attached to atoms, ring labels
-    paired, bracket atoms well-formed with a real element).
+    balanced branches that hold something, bonds and ring labels attached to
+    atoms, ring labels paired and between atoms not bonded yet, bracket atoms
+    well-formed with a real element).
     _at: atoms; _bd: bonds (a < b, order, direction, closure); _hy: hydrogens,
     computed only when `hydrogens` (they need a bond-order sum per atom).
     """
     bond = ("named_struct('a', least(b.a, b.b), 'b', greatest(b.a, b.b), "
             f"'order', {S.bond_order_sql('b', '_at')}, "
-            "'dir', CASE b.s WHEN '/' THEN 1 WHEN '\\\\' THEN 2 ELSE 0 END, 'c', b.c, "
+            "'dir', CASE b.s WHEN '/' THEN 1 WHEN '\\\\' THEN 2 ELSE 0 END, 'back', b.w, 'c', b.c, "
             "'first', b.a, 'second', b.b, 'pa', IF(b.a < b.b, b.pa, b.pb), 'pb', IF(b.a < b.b, b.pb, b.pa))")
     parsed = settle(df.withColumn("_tk", F.expr(S.tokens_sql(f"`{text}`")))
                     .withColumn("_g", F.expr(S.fold_sql("_tk")))

@@ -17,7 +17,8 @@ information, so Kekule and aromatic spellings agree.
   H2  + element
   H3  + hydrogen count, charge
   H4  + isotope, tetrahedral and double-bond parity relative to neighbours
-        ranked by their H3 label (dropped on a tie)
+        ranked by their H3 label and isotopes; centres whose neighbours tie are
+        told apart by how they stand to each other (cis and trans on a ring)
 
 H5 is the H4 recipe applied to the structure exactly as given (all
 components, charges untouched).
@@ -44,7 +45,7 @@ def smiles_graph(df: DataFrame, text: str) -> DataFrame:
     g = with_graph(df, text)
     atoms = ("transform(arrays_zip(_at, _hy), z -> named_struct('el', z._at.el, 'ar', z._at.ar, "
              "'chg', z._at.chg, 'iso', z._at.iso, 'h', z._hy, 'chi', z._at.chi))")
-    bonds = ("transform(_bd, x -> named_struct('a', x.a, 'b', x.b, 'o', x.order, 'd', x.dir, 'f', x.first, "
+    bonds = ("transform(_bd, x -> named_struct('a', x.a, 'b', x.b, 'o', x.order, 'd', IF(x.back AND x.dir > 0, 3 - x.dir, x.dir), 'f', x.first, "
              "'pa', x.pa, 'pb', x.pb))")
     out = (g.withColumn("parsed", F.col("valid"))
            .withColumn("GA", F.when(F.col("valid"), _e(atoms)))
@@ -144,8 +145,10 @@ def standardize(df: DataFrame) -> DataFrame:
               f"q -> {_refine('q.s', 'q.n')})[0]")
     single = "size(array_distinct(RCM)) = 1"
     g = settle(g.withColumn("_cs", _e(sizes)).withColumn("_al", _e(f"IF({single}, array_repeat(0L, size(RCM)), {labels})")))
-    g = settle(g.withColumn("_al", _e(f"IF({single}, _al, transform(array({_tetra('GA', 'GB', '_al')}), "
-                                      "t -> transform(_al, (l, j) -> xxhash64(l, t[j])))[0])")))
+    g = settle(g.withColumn("_nn", _e(f"IF({single}, array(), {C.neighbours('GA', 'GB')})")))
+    marks = f"named_struct('t', {_tetra('GA', 'GB', '_al')}, 'd', {_double_atoms('GA', 'GB', _double('GA', 'GB', '_nn', '_al'))})"
+    g = settle(g.withColumn("_al", _e(f"IF({single}, _al, transform(array({marks}), "
+                                      "m -> transform(_al, (l, j) -> xxhash64(l, m.t[j], m.d[j])))[0])")))
     code = f"IF({single}, 0L, xxhash64(array_sort(filter(_al, (l, j) -> RCM[j] = RCM[i]))))"
     main = f"array_max(transform(_cs, (s, i) -> named_struct('s', s, 'k', {code}, 'c', -RCM[i])))"
     g = settle(g.withColumn("_main", _e(f"-({main}).c")))
@@ -167,7 +170,7 @@ def standardize(df: DataFrame) -> DataFrame:
     g = g.withColumn("std_ok", ~_e(bad))
     g = (g.withColumn("SA", F.when(F.col("std_ok"), F.col("_na")).otherwise(F.col("GA")))
          .withColumn("SB", F.when(F.col("std_ok"), F.col("_kb")).otherwise(F.col("GB"))))
-    return settle(g.drop("_hv", "_cs", "_al", "_main", "_ka", "_kb", "_na", "_nv"))
+    return settle(g.drop("_hv", "_cs", "_al", "_nn", "_main", "_ka", "_kb", "_na", "_nv"))
 
 
 # Layered hashes ------------------------------------------------------------
@@ -216,9 +219,28 @@ def _double(A: str, B: str, N: str, L: str) -> str:
 
 
 def _double_atoms(A: str, B: str, DBC: str) -> str:
-    """Per atom: the codes of its double bonds combined in bond order."""
-    return (f"transform({A}, (a, i) -> aggregate(filter(transform({B}, (x, j) -> named_struct('x', x, 'c', {DBC}[j])), "
-            "z -> z.x.a = i + 1 OR z.x.b = i + 1), 0, (s, z) -> s * 3 + z.c))")
+    """Per atom: the codes of its double bonds, in whatever order they are written."""
+    return (f"transform(array({DBC}), dbc -> transform({A}, (a, i) -> aggregate(array_sort(filter(transform({B}, "
+            "(x, j) -> IF(x.a = i + 1 OR x.b = i + 1, dbc[j], 0)), c -> c > 0)), 0, (s, c) -> s * 3 + c)))[0]")
+
+
+def _tied_centres(A: str, B: str, N: str, L: str, ST: str) -> str:
+    """Codes for tetrahedral marks whose neighbours tie, as across a ring: how such centres stand to each other.
+
+    Each neighbour of a tied centre is set apart in turn, which breaks the tie.
+    Two centres are on the same or on opposite sides if their codes agree, or
+    differ, in most of these trials; a mark that means nothing does neither.
+    """
+    tied = f"filter(sequence(1, size({A})), i -> {A}[i - 1].chi > 0 AND {ST}[i - 1] = 0)"
+    apart = f"transform({L}, (l, i) -> IF(i + 1 = u, xxhash64(l, 1), l))"
+    trials = (f"transform(array_distinct(flatten(transform(tc, c -> {N}[c - 1]))), u -> "
+              f"transform(array({_refine(apart, N)}), lu -> {_tetra(A, B, 'lu')})[0])")
+    sign = "CASE WHEN t[c - 1] = 0 OR t[d - 1] = 0 THEN 0 WHEN t[c - 1] = t[d - 1] THEN 1 ELSE -1 END"
+    beside = (f"filter(transform(filter(tc, d -> d <> c), d -> named_struct('l', {L}[d - 1], "
+              f"'s', sign(aggregate(tr, 0, (n, t) -> n + {sign})))), z -> z.s <> 0)")
+    codes = (f"transform({ST}, (st, i) -> IF(st > 0 OR NOT array_contains(tc, i + 1), st, transform(array(i + 1), c -> "
+             f"transform(array({beside}), b -> IF(size(b) = 0, 0, 3 + pmod(xxhash64(array_sort(b)), 1000000007)))[0])[0]))")
+    return (f"transform(array({tied}), tc -> IF(size(tc) < 2, {ST}, transform(array({trials}), tr -> {codes})[0]))[0]")
 
 
 def layered_hashes(df: DataFrame, A: str, B: str, p: str, layers: int = 4) -> DataFrame:
@@ -240,12 +262,17 @@ def layered_hashes(df: DataFrame, A: str, B: str, p: str, layers: int = 4) -> Da
     g = g.withColumn(f"{p}h2", _e(_digest(f"{p}h1", f"{p}L2")))
     g = g.withColumn(f"{p}h3", _e(_digest(f"{p}h2", f"{p}L3")))
     if layers >= 4:
-        g = settle(g.withColumn(f"{p}st", _e(_tetra(A, B, f"{p}L3"))).withColumn(
-            f"{p}dbc", _e(f"IF(exists({B}, x -> x.d > 0), {_double(A, B, N, f'{p}L3')}, array_repeat(0, size({B})))")))
-        g = settle(g.withColumn(f"{p}db", _e(f"IF(exists({p}dbc, c -> c > 0), {_double_atoms(A, B, f'{p}dbc')}, "
-                                             f"array_repeat(0, size({A})))")))
+        # Neighbours that differ in isotopes only are ranked by them.
+        LI = f"{p}LI"
+        ranks = _refine(f"transform({p}L3, (l, i) -> xxhash64(l, {A}[i].iso))", N)
+        g = settle(g.withColumn(LI, _e(f"IF(exists({A}, a -> a.iso > 0), {ranks}, {p}L3)")))
+        st = f"transform({_tetra(A, B, LI)}, c -> CAST(c AS BIGINT))"
+        g = settle(g.withColumn(f"{p}st", _e(f"IF(exists({A}, a -> a.chi > 0), {st}, array_repeat(0L, size({A})))")))
+        g = settle(g.withColumn(f"{p}st", _e(f"IF(exists({A}, a -> a.chi > 0), {_tied_centres(A, B, N, LI, f'{p}st')}, {p}st)"))
+                   .withColumn(f"{p}db", _e(f"IF(exists({B}, x -> x.d > 0), {_double_atoms(A, B, _double(A, B, N, LI))}, "
+                                            f"array_repeat(0, size({A})))")))
         g = settle(g.withColumn(f"{p}s4", _e(f"transform({A}, (a, i) -> xxhash64({p}s3[i], a.iso, {p}st[i], {p}db[i]))")))
         g = settle(g.withColumn(f"{p}L4", _e(_refine(f"{p}s4", N))))
         g = g.withColumn(f"{p}h4", _e(_digest(f"{p}h3", f"{p}L4")))
-    drop = [f"{p}{c}" for c in ("RE", "s1", "s2", "s3", "s4", "L1", "L2", "st", "db", "dbc")]
+    drop = [f"{p}{c}" for c in ("RE", "s1", "s2", "s3", "s4", "L1", "L2", "LI", "st", "db")]
     return settle(g.drop(*drop))

@@ -5,7 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from ringdex.functions.smiles import DEFAULT_VALENCES, ELEMENTS
+ELEMENTS = set("""H He Li Be B C N O F Ne Na Mg Al Si P S Cl Ar K Ca Sc Ti V Cr Mn Fe Co Ni Cu Zn Ga Ge As Se Br Kr Rb Sr
+    Y Zr Nb Mo Tc Ru Rh Pd Ag Cd In Sn Sb Te I Xe Cs Ba La Ce Pr Nd Pm Sm Eu Gd Tb Dy Ho Er Tm Yb Lu Hf Ta W Re Os Ir Pt
+    Au Hg Tl Pb Bi Po At Rn Fr Ra Ac Th Pa U Np Pu Am Cm Bk Cf Es Fm Md No Lr Rf Db Sg Bh Hs Mt Ds Rg Cn Nh Fl Mc Lv Ts
+    Og""".split())
+DEFAULT_VALENCES = {"B": [3], "C": [4], "N": [3, 5], "O": [2], "P": [3, 5], "S": [2, 4, 6], "F": [1], "Cl": [1],
+                    "Br": [1], "I": [1]}
 
 ORGANIC = {"B", "C", "N", "O", "P", "S", "F", "Cl", "Br", "I", "b", "c", "n", "o", "p", "s"}
 AROM = {"b", "c", "n", "o", "p", "s", "se", "as"}
@@ -65,6 +70,8 @@ def parse(s):
     if s is None:
         return None
     toks = tokenize(s)
+    if ("(", "(") in toks and any(a[0] == "(" and b[0] == ")" for a, b in zip(toks, toks[1:])):
+        return None  # an empty branch
     atoms, bonds, stack, rings = [], [], [], {}
     prev, bond = 0, ""
     for kind, t in toks:
@@ -97,6 +104,8 @@ def parse(s):
                 return None
             if t in rings:
                 a, sym = rings.pop(t)
+                if a == prev or any({a, prev} == {x, y} for x, y, _ in bonds):
+                    return None
                 bonds.append((a, prev, sym or bond))
             else:
                 rings[t] = (prev, bond)
@@ -215,3 +224,39 @@ def molfile_status(text):
     if "M  END" not in lines[4 + n + m:]:
         return "invalid", None, None
     return "ok", n, m
+
+
+def parse_marks(text):
+    """(atom texts, bonds, neighbours): bonds are (a, b, symbol as seen from a); neighbours stand in written order,
+    0 for a written hydrogen. For valid texts."""
+    atoms, bonds, around, stack, rings, prev, bond = [], [], {}, [], {}, 0, ""
+    for kind, t in tokenize(text):
+        if kind == "A":
+            atoms.append(t)
+            now = len(atoms)
+            around[now] = [prev] if prev else []
+            if prev:
+                bonds.append((prev, now, bond))
+                around[prev].append(now)
+            if t[0] == "[" and atom_info(t)["hb"]:
+                around[now].append(0)
+            prev, bond = now, ""
+        elif kind == "B":
+            bond = t
+        elif kind == "(":
+            stack.append(prev)
+        elif kind == ")":
+            prev = stack.pop()
+        elif kind == ".":
+            prev = 0
+        elif t in rings:
+            a, symbol, place = rings.pop(t)
+            bonds.append((a, prev, symbol) if symbol or not bond else (prev, a, bond))
+            around[a][place] = prev
+            around[prev].append(a)
+            bond = ""
+        else:
+            rings[t] = prev, bond, len(around[prev])
+            around[prev].append(None)
+            bond = ""
+    return atoms, bonds, around
