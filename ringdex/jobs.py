@@ -328,6 +328,19 @@ def enumerate_fragments(spark, tables_dir):
     return indexing.fragments_by_text(src.structures(_t(spark, tables_dir, "sample_registry")))
 
 
+def fragment_parent_atoms(spark, tables_dir):
+    """Which atoms of each distinct registry structure belong to each of its ring scaffolds."""
+    found = indexing.fragments_by_text(src.structures(_t(spark, tables_dir, "sample_registry")))
+    return indexing.parent_atoms(found).select(F.col("STRUCTURE").alias("smiles_iso"), F.col("fragment_key").alias("fragment_h4"), "atom")
+
+
+def scaffold_hierarchy(spark, tables_dir):
+    """Which ring scaffold of the registry extends which by one ring system, and in how many structures."""
+    found = indexing.fragments_by_text(src.structures(_t(spark, tables_dir, "sample_registry")))
+    return indexing.scaffold_extensions(found).select(F.col("smaller").alias("smaller_h4"), F.col("larger").alias("larger_h4"),
+                                                      "ring_systems", "structures")
+
+
 def registry_fragment_export(spark, tables_dir):
     """Whole registry run: fragment table written as TSV part files, with run counts."""
     return indexing.export(_annotated_registry(spark, tables_dir), scratch_path(spark, "registry_fragments"))

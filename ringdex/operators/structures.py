@@ -74,9 +74,13 @@ def molfile_graph(df: DataFrame, text: str) -> DataFrame:
     return fold_hydrogens(settle(g.drop(*drop)))
 
 
-def subgraph(df: DataFrame, A: str, B: str, keep: str, out_a: str, out_b: str, h_extra: str = "0") -> DataFrame:
+def subgraph(df: DataFrame, A: str, B: str, keep: str, out_a: str, out_b: str, h_extra: str = "0",
+             numbers: tuple[str, str] | None = None) -> DataFrame:
     """Add out_a, out_b: the graph restricted to atoms whose slot satisfies `keep` (uses a, i).
 
+    `numbers` names an array that has a value for every atom, and where the kept
+    atoms' values go.
+
     Kept atoms are renumbered in order and gain `h_extra` (uses a, i, _kf)
     hydrogens. Flags and new numbers are settled first, so the per-bond
     renumbering is a lookup.
@@ -86,6 +90,8 @@ def subgraph(df: DataFrame, A: str, B: str, keep: str, out_a: str, out_b: str, h
                                       f"{C.keep_index('_kf')})")))
     g = g.withColumn(out_a, _e(C.subgraph_atoms(A, "_kf", h_extra))).withColumn(
         out_b, _e(C.subgraph_bonds(B, "_kf", "_ni")))
+    if numbers:
+        g = g.withColumn(numbers[1], _e(f"filter({numbers[0]}, (v, i) -> _kf[i])"))
     return settle(g.drop("_kf", "_ni"))
 
 
@@ -94,7 +100,9 @@ def fold_hydrogens(df: DataFrame) -> DataFrame:
 
     A folded hydrogen moves to the place of an implicit one in its neighbour's
     order; the tetrahedral mark turns over when it passes an odd number of others.
+    `GO` holds the number of each atom left as it was written.
     """
+    df = df.withColumn("GO", _e("sequence(1, size(GA))"))
     place = "IF(x.a = i + 1, x.pa, x.pb)"
     bonds = "filter(GB, x -> x.a = i + 1 OR x.b = i + 1)"
     written = (f"coalesce(array_max(transform(filter({bonds}, x -> GA[IF(x.a = i + 1, x.b, x.a) - 1].el = 'H'), "
@@ -104,8 +112,8 @@ def fold_hydrogens(df: DataFrame) -> DataFrame:
               f"'chi', IF(a.chi > 0 AND {passed} % 2 = 1, 3 - a.chi, a.chi)))")
     df = settle(df.withColumn("GA", _e(f"IF(exists(GA, a -> a.chi > 0) AND exists(GA, a -> a.el = 'H'), {turned}, GA)")))
     extra = "size(filter(GB, x -> (x.a = i + 1 AND NOT _kf[x.b - 1]) OR (x.b = i + 1 AND NOT _kf[x.a - 1])))"
-    g = subgraph(df, "GA", "GB", f"NOT {C.ordinary_h_atom('GA', 'GB')}", "_A2", "_B2", extra)
-    return g.select(*[c for c in g.columns if c not in ("GA", "GB", "_A2", "_B2")],
+    g = subgraph(df, "GA", "GB", f"NOT {C.ordinary_h_atom('GA', 'GB')}", "_A2", "_B2", extra, ("GO", "_O2"))
+    return g.select(*[c for c in g.columns if c not in ("GA", "GB", "GO", "_A2", "_B2", "_O2")], F.col("_O2").alias("GO"),
                     F.col("_A2").alias("GA"), F.col("_B2").alias("GB"))
 
 
@@ -129,7 +137,7 @@ def analyze(df: DataFrame, A: str, B: str, p: str) -> DataFrame:
 # Standardization -----------------------------------------------------------
 
 def standardize(df: DataFrame) -> DataFrame:
-    """Add the standardized graph `SA`, `SB` and `std_ok`.
+    """Add the standardized graph `SA`, `SB`, its atoms' written numbers `SO`, and `std_ok`.
 
     Keeps the component with the most heavy atoms (ties are settled by what
     the components are, not by where they are written), removes a proton from protonated nitrogen and adds one to anionic O, N or
@@ -152,7 +160,7 @@ def standardize(df: DataFrame) -> DataFrame:
     code = f"IF({single}, 0L, xxhash64(array_sort(filter(_al, (l, j) -> RCM[j] = RCM[i]))))"
     main = f"array_max(transform(_cs, (s, i) -> named_struct('s', s, 'k', {code}, 'c', -RCM[i])))"
     g = settle(g.withColumn("_main", _e(f"-({main}).c")))
-    g = subgraph(g, "GA", "GB", "RCM[i] = _main", "_ka", "_kb")
+    g = subgraph(g, "GA", "GB", "RCM[i] = _main", "_ka", "_kb", numbers=("GO", "_ko"))
     cation = "(_ka[j - 1].chg > 0 AND _ka[j - 1].h = 0)"
     nb = "filter(_kb, x -> x.a = i + 1 OR x.b = i + 1)"
     balanced = f"exists(transform({nb}, x -> IF(x.a = i + 1, x.b, x.a)), j -> {cation})"
@@ -169,8 +177,9 @@ def standardize(df: DataFrame) -> DataFrame:
            f"_nv[i] + a.h > array_max({vals}) + {shift}), z -> z)")
     g = g.withColumn("std_ok", ~_e(bad))
     g = (g.withColumn("SA", F.when(F.col("std_ok"), F.col("_na")).otherwise(F.col("GA")))
-         .withColumn("SB", F.when(F.col("std_ok"), F.col("_kb")).otherwise(F.col("GB"))))
-    return settle(g.drop("_hv", "_cs", "_al", "_nn", "_main", "_ka", "_kb", "_na", "_nv"))
+         .withColumn("SB", F.when(F.col("std_ok"), F.col("_kb")).otherwise(F.col("GB")))
+         .withColumn("SO", F.when(F.col("std_ok"), F.col("_ko")).otherwise(F.col("GO"))))
+    return settle(g.drop("_hv", "_cs", "_al", "_nn", "_main", "_ka", "_kb", "_ko", "_na", "_nv"))
 
 
 # Layered hashes ------------------------------------------------------------

@@ -12,7 +12,7 @@ Outcome per ID row (status):
   ok              keys and at least one fragment
   no_fragments    keys, no fragment (one row with null fragment columns)
   unstandardized  standardizing failed; H1..H4 are the raw keys, fragments still made
-  too_complex     keys, but more than max_sets sets of ring systems: no fragments are made
+  too_complex     kept for reports made before every structure could be fragmented; no longer given
   invalid         the text does not parse; one ID-only row
   missing         no text (e.g. a requested ID without a structure); one ID-only row
 """
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringdex.operators.fragments import MAX_SETS, enumerate_fragments, with_system_sets
+from ringdex.operators.fragments import IN_ROW, enumerate_fragments, with_system_sets
 from ringdex.operators.graph import spread
 from ringdex.operators.structures import (analyze, layered_hashes, molfile_graph, smiles_graph, standardize,
                                           with_components)
@@ -44,9 +44,9 @@ def keyed_texts(structures: DataFrame, kind: str = "smiles") -> DataFrame:
 def keys_and_graphs(graphs: DataFrame) -> DataFrame:
     """Add H1..H5, the standardized graph (SA, SB analysed with prefix S) and std_ok."""
     ok = with_components(graphs.where("parsed"), "GA", "GB", "R")
-    std = standardize(ok.select("_text", "GA", "GB", "RCM"))
+    std = standardize(ok.select("_text", "GA", "GB", "GO", "RCM"))
     std = layered_hashes(analyze(std, "SA", "SB", "S"), "SA", "SB", "S")
-    std = materialize(std.select("_text", "GA", "GB", "SA", "SB", "SN", "SCM", "SRB", "SRS", "std_ok",
+    std = materialize(std.select("_text", "GA", "GB", "SA", "SB", "SO", "SN", "SCM", "SRB", "SRS", "std_ok",
                                  "Sh1", "Sh2", "Sh3", "Sh4"))
     # H5 hashes the graph as given; when standardizing changed nothing that is
     # the graph just hashed, so only changed structures are hashed again.
@@ -55,18 +55,18 @@ def keys_and_graphs(graphs: DataFrame) -> DataFrame:
     changed = std.where(~unchanged)
     raw = layered_hashes(analyze(changed.select("_text", "GA", "GB"), "GA", "GB", "R"), "GA", "GB", "R")
     std = same.unionByName(changed.join(raw.select("_text", F.col("Rh4").alias("H5")), "_text"))
-    return std.select("_text", "SA", "SB", "SN", "SCM", "SRB", "SRS", "std_ok",
+    return std.select("_text", "SA", "SB", "SO", "SN", "SCM", "SRB", "SRS", "std_ok",
                       *[F.col(f"Sh{i}").alias(f"H{i}") for i in range(1, 5)], "H5")
 
 
 def annotate_texts(structures: DataFrame, kind: str = "smiles", allow_benzene: bool = False,
-                   max_sets: int = MAX_SETS) -> tuple[DataFrame, DataFrame]:
+                   in_row: int = IN_ROW) -> tuple[DataFrame, DataFrame]:
     """Per distinct text: keys and base status; and one row per (text, fragment)."""
     graphs = keyed_texts(structures, kind)
-    base = (F.when(F.col("_sets").isNull(), "too_complex").when(~F.col("std_ok"), "unstandardized").otherwise("ok"))
-    keyed = materialize(with_system_sets(keys_and_graphs(graphs), "SA", "SB", "S", max_sets).withColumn("_base", base))
+    base = F.when(F.col("std_ok"), "ok").otherwise("unstandardized")
+    keyed = materialize(with_system_sets(keys_and_graphs(graphs), "SA", "SB", "S", in_row).withColumn("_base", base))
     frags = enumerate_fragments(keyed, "SA", "SB", "S", allow_benzene)
-    frags = frags.select("_text", "fragment_key", "fragment_smiles", "parent_atoms")
+    frags = frags.select("_text", "fragment_key", "fragment_smiles", "parent_atoms", "systems")
     per_text = keyed.select("_text", *HASHES, "_base")
     bad = graphs.where(~F.col("parsed")).select("_text", *[F.lit(None).cast("string").alias(h) for h in HASHES],
                                                  F.lit("invalid").alias("_base"))
@@ -79,9 +79,9 @@ def canonical_fragments(frags: DataFrame) -> DataFrame:
 
 
 def annotate(structures: DataFrame, kind: str = "smiles", allow_benzene: bool = False,
-             max_sets: int = MAX_SETS) -> DataFrame:
+             in_row: int = IN_ROW) -> DataFrame:
     """One annotated row per input row: STRUC_ID, H1..H5, FRAGMENTS map, status."""
-    per_text, frags = annotate_texts(structures, kind, allow_benzene, max_sets)
+    per_text, frags = annotate_texts(structures, kind, allow_benzene, in_row)
     dictionary = canonical_fragments(frags)
     maps = (frags.select("_text", "fragment_key").distinct()
             .join(dictionary, "fragment_key")
@@ -164,9 +164,29 @@ def structure_keys(structures: DataFrame, kind: str = "smiles") -> DataFrame:
 
 
 def fragments_by_text(structures: DataFrame, kind: str = "smiles", allow_benzene: bool = False) -> DataFrame:
-    """Every fragment of every distinct text, with its parent atom mapping."""
+    """Every fragment of every distinct text, with the parent's atoms, as written, and ring systems that it holds."""
     _, frags = annotate_texts(structures, kind, allow_benzene)
-    return frags.select(F.col("_text").alias("STRUCTURE"), "fragment_key", "fragment_smiles", "parent_atoms")
+    return frags.withColumnRenamed("_text", "STRUCTURE")
+
+
+def parent_atoms(fragments: DataFrame) -> DataFrame:
+    """One row per structure, fragment key and atom; a scaffold found at several places has the atoms of all."""
+    return fragments.select("STRUCTURE", "fragment_key", F.explode("parent_atoms").alias("atom")).distinct()
+
+
+def scaffold_extensions(fragments: DataFrame) -> DataFrame:
+    """Which fragment key extends which by one ring system: smaller, larger, ring_systems, structures.
+
+    Each fragment looks up the sets that lack one of its systems, so the work
+    follows the number of fragments and never pairs them all.
+    """
+    sets = fragments.select("STRUCTURE", "systems", "fragment_key")
+    without = (sets.where(F.size("systems") > 1)
+               .select("STRUCTURE", F.col("fragment_key").alias("larger"), F.size("systems").alias("ring_systems"),
+                       F.explode(F.expr("transform(systems, s -> array_remove(systems, s))")).alias("systems")))
+    pairs = (without.join(sets.withColumnRenamed("fragment_key", "smaller"), ["STRUCTURE", "systems"])
+             .select("STRUCTURE", "smaller", "larger", "ring_systems").distinct())
+    return pairs.groupBy("smaller", "larger", "ring_systems").agg(F.count(F.lit(1)).alias("structures"))
 
 
 def run_source(kind: str, registry: DataFrame | None = None, id_lines: DataFrame | None = None,

@@ -84,10 +84,3 @@ def test_keys_ignore_how_a_structure_is_written(spark):
     found = {r.STRUC_ID: keys(r) for r in indexing.structure_keys(df).collect()}
     for a, b in same:
         assert found[a] == found[b], (a, b)
-
-
-def test_star_beyond_the_limit_keeps_its_keys(spark):
-    # Five rings on two linked atoms make 31 joined sets; the limit here is lower.
-    df = spark.createDataFrame([("C(C1CC1)(C1CC1)C(C1CC1)(C1CC1)C1CC1", "A")], "STRUCTURE string, STRUC_ID string")
-    row = indexing.annotate(df, max_sets=10).first()
-    assert row.status == "too_complex" and row.H4 and row.FRAGMENTS is None
