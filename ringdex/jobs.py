@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringdex.operators import changes as ch
-from ringdex.operators import enrichment, graph, loader, molfiles, registry as reg, sketches, store as st
-from ringdex.plans import hooks, indexing
+from ringdex.operators import cover, enrichment, graph, loader, molfiles, registry as reg, sketches, store as st
+from ringdex.plans import hooks, indexing, runs
 from ringdex.session import scratch_path
 from ringdex.sources.tables import SCHEMAS
 from ringdex.streaming import changes as streams
@@ -185,6 +185,11 @@ def store_batch_report(spark, tables_dir):
     return st.batch_report(_t(spark, tables_dir, "fragment_store"))
 
 
+def scaffold_cover_subset(spark, tables_dir):
+    """Few structures that together carry every ring scaffold of the load table."""
+    return cover.scaffold_cover(_t(spark, tables_dir, "fragment_store"))
+
+
 def scaffold_enrichment(spark, tables_dir):
     """Ring scaffolds that the samples of each request list carry more often than the load table does."""
     return enrichment.scaffold_enrichment(_t(spark, tables_dir, "sample_id_lines"), _t(spark, tables_dir, "fragment_store"))
@@ -360,6 +365,15 @@ def id_list_fragment_export(spark, tables_dir):
     return indexing.export(annotated, scratch_path(spark, "id_list_fragments"))
 
 
+def full_index_run(spark, tables_dir):
+    """Each source read, indexed, exported to part files and loaded into one new load table, with the counts of every run."""
+    folder, report = scratch_path(spark, "full_index_run"), None
+    for kind in ("registry", "catalogue", "id_list"):
+        counts = runs.run_source(kind, lambda name: _t(spark, tables_dir, name), f"{folder}/{kind}", f"{folder}/load_table", LOAD_TIME)
+        report = counts if report is None else report.unionByName(counts)
+    return report
+
+
 def registry_catalogue_overlap(spark, tables_dir):
     """Registry samples and catalogue compounds that standardize to the same structure (equal H4)."""
     reg_keys = indexing.structure_keys(src.structures(_t(spark, tables_dir, "sample_registry")))

@@ -154,8 +154,9 @@ def count_distribution(store: DataFrame) -> DataFrame:
 
 
 def key_sets(store: DataFrame, owner: str) -> DataFrame:
-    """Distinct present (owner, fragment_h4) pairs."""
-    return (store.where(present(owner) & present("fragment_h4"))
+    """Distinct (owner, fragment_h4) pairs; an empty id is an id, an empty key is none."""
+    known = F.col(owner).isNotNull() if owner == "id" else present(owner)
+    return (store.where(known & present("fragment_h4"))
             .select(owner, "fragment_h4").distinct())
 
 

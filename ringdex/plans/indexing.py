@@ -189,29 +189,6 @@ def scaffold_extensions(fragments: DataFrame) -> DataFrame:
     return pairs.groupBy("smaller", "larger", "ring_systems").agg(F.count(F.lit(1)).alias("structures"))
 
 
-def run_source(kind: str, registry: DataFrame | None = None, id_lines: DataFrame | None = None,
-               compounds: DataFrame | None = None, id_lookup: DataFrame | None = None,
-               output: str | None = None) -> DataFrame:
-    """Index one source and optionally export it.
-
-    kind 'ids': requested IDs (id_lines) resolved against the registry, misses
-    kept; 'catalogue': molfiles joined to public IDs; 'registry': all samples
-    with a structure. Returns the fragment table, or the run report when
-    `output` is given.
-    """
-    from ringdex.sources import catalogue, registry as reg
-    if kind == "ids":
-        structures, text_kind = reg.lookup(id_lines, registry).select("STRUCTURE", "STRUC_ID"), "smiles"
-    elif kind == "catalogue":
-        structures, text_kind = catalogue.structures(compounds, id_lookup).select("STRUCTURE", "STRUC_ID"), "molfile"
-    elif kind == "registry":
-        structures, text_kind = reg.structures(registry), "smiles"
-    else:
-        raise ValueError(f"unknown source kind {kind!r}")
-    annotated = annotate(structures, kind=text_kind)
-    return export(annotated, output) if output else fragment_table(annotated)
-
-
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """The first n rows in order of all columns that can be sorted: a repeatable sample for a quick look.
 
