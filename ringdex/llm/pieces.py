@@ -46,7 +46,7 @@ class PieceModel:
         self.starts = {piece[:n] for piece in self.id_of for n in range(1, len(piece) + 1)}
         self.whole = Memo(lambda piece: self._merge(piece) == [piece], MEMO)
         self.edges = Memo(self._edges, MEMO)
-        self.apart = Memo(self._stay_apart, 4 * MEMO)
+        self.apart = Memo(self._stay_apart, MEMO)
         self.words = Memo(self._encode_word, MEMO)
         self.split = (WORD if any(re.search("[a-zß-ÿ][.,]", p) for p in self.id_of) else WORD_OR_MARK).findall
 
@@ -122,19 +122,25 @@ class PieceModel:
                 base = meet
         yield from ids_between(window[size], base)
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
         first, *rest = (self.stream(part.replace(" ", SPACE_MARK)) for part in word.split(SPACE_MARK))
-        return [*first, *(i for part in rest for i in (*(self.byte_id[b] for b in SPACE_MARK.encode()), *part))]
+        mark = [self.byte_id[b] for b in SPACE_MARK.encode()]
+        return np.fromiter((*first, *(i for part in rest for i in (*mark, *part))), "<i4").tobytes()
+
+    def pack(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers.
+
+        No piece joins a letter to a space or line feed after it, so all paths meet
+        at the ends of words, and each word is searched once.
+        """
+        words = self.words
+        return b"".join([words[w] if len(w) < 100 else self._encode_word(w) for w in self.split(" " + text)]) if text else b""
 
     def encode(self, text: str) -> list[int]:
-        """Ids of a text. No piece joins a letter to a space or line feed after it, so each word is searched once."""
-        out: list[int] = []
-        for word in self.split(" " + text) if text else ():
-            out += self.words[word] if len(word) < 100 else self._encode_word(word)
-        return out
+        return np.frombuffer(self.pack(text), "<i4").tolist()
 
-    def decode(self, ids) -> bytes:
-        return b"".join([self.bytes_of[i] for i in ids])[1:]
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, ids))[1:]
 
 
 _MODELS: dict[str, PieceModel] = {}  # kept between the tasks of one Python worker
@@ -154,11 +160,13 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     decoding restores it.
     """
     def make():
-        run = _model(model).encode
+        run = _model(model).pack
 
         def step(ids, texts):
             found = [run((t or b"").decode("utf-8", "replace")) for t in texts]
-            return {"doc_id": ids, "ids": pa.array(found, pa.list_(pa.int32()))}
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+            values = pa.array(np.frombuffer(b"".join(found), "<i4"))
+            return {"doc_id": ids, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
         return step
     return map_rows(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col)), make,
                     "doc_id long, ids array<int>")
@@ -169,7 +177,7 @@ def decode(encoded: DataFrame, model: str, ids_col: str = "ids") -> DataFrame:
     @F.pandas_udf("string")
     def spell(ids):
         run = _model(model).decode
-        return ids.map(lambda x: None if x is None else run(x).decode("utf-8", "replace"))
+        return ids.map(lambda x: None if x is None else run(x.tolist()).decode("utf-8", "replace"))
     return encoded.withColumn("text", spell(ids_col))
 
 

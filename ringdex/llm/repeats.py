@@ -19,7 +19,9 @@ enough. No group is cut short.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringdex.llm.text import SPACE, map_rows
-from ringdex.session import materialize, scratch_path
+from ringdex.llm.text import SPACE, map_rows, steps
+from ringdex.session import drop_scratch, materialize, scratch_path
 
 WINDOW = 400
 GROUP_PIECES = 1000         # a group with more different pieces is split further
 BLOCK = 500_000             # bytes of pieces that are indexed together, whole groups only
 SEGMENT = 1 << 20           # windows of a text that are cut at a time
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def minimizer_lengths(window: int) -> tuple[int, int, int]:
@@ -43,13 +46,18 @@ def minimizer_lengths(window: int) -> tuple[int, int, int]:
     return 32, window // 16 * 8, window
 
 
+def _polynomials(values: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial of every `size` neighbouring values, from running sums; odd factors have inverses modulo 2^64."""
+    factor = 0x9E3779B97F4A7C15
+    up, down = (np.cumprod(np.r_[np.uint64(1), np.full(len(values), f, np.uint64)]) for f in (factor, pow(factor, -1, 2**64)))
+    sums = np.r_[np.uint64(0), np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:-1])]
+    return (sums[size:] - sums[:-size]) * down[:max(len(sums) - size, 0)]
+
+
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
     """64-bit hash of every string of `size` bytes."""
-    if size > 64:  # a polynomial over running sums; odd factors have inverses modulo 2^64
-        factor = 0x9E3779B97F4A7C15
-        up, down = (np.cumprod(np.r_[np.uint64(1), np.full(len(data), f, np.uint64)]) for f in (factor, pow(factor, -1, 2**64)))
-        sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1])]
-        h = (sums[size:] - sums[:-size]) * down[:len(sums) - size]
+    if size > 64:
+        h = _polynomials(data, size)
     else:
         words = np.ndarray(len(data) - 7, "<u8", data.tobytes(), strides=(1,))
         h = np.zeros(len(data) - size + 1, np.uint64)
@@ -188,7 +196,7 @@ def _repeated(texts: DataFrame, window: int, level: int = 0) -> DataFrame:
     contents = (_pieces(texts, gram, window, True).groupBy("piece")
                 .agg(F.first("gram").alias("gram"), F.first("content").alias("content"), F.count(F.lit(1)).alias("copies")))
     path = scratch_path(texts.sparkSession, "pieces")
-    contents.write.parquet(path)
+    contents.write.option("compression", "zstd").parquet(path)
     contents = texts.sparkSession.read.parquet(path)
     whole = contents.where("copies > 1").select("piece", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("windows"))
     marks = whole
@@ -201,16 +209,18 @@ def _repeated(texts: DataFrame, window: int, level: int = 0) -> DataFrame:
         marks = materialize(marks.unionByName(indexed))
         crowded = several.where((F.col("kinds") > GROUP_PIECES)).select(
             F.col("piece").alias("owner"), "content", F.lit(None).cast("array<long>").alias("grams"))
-        if not groups.where(F.col("kinds") > GROUP_PIECES).isEmpty():
+        if groups.where(F.col("kinds") > GROUP_PIECES).isEmpty():
+            drop_scratch(texts.sparkSession, path)
+        else:
             marks = marks.unionByName(_repeated(crowded, window, level + 1).withColumnRenamed("owner", "piece"))
     return places.join(marks, "piece").select(
         "owner", (F.col("at") + F.col("first")).alias("first"), F.coalesce("windows", "n").alias("windows"))
 
 
 def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """(text_key, text, spans) for every different text that holds repeated strings but has no equal copy.
+    """(text_key, text, copies, spans) for every different text that holds strings found elsewhere.
 
-    text is binary, spans are the byte ranges (start, end) in which every window
+    text is binary, copies counts the rows that have it, spans are the byte ranges (start, end) in which every window
     is repeated, ascending; their ends may overlap. text_key is the MD5 of the text.
     """
     spark = docs.sparkSession
@@ -224,9 +234,9 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW
             return {"text_key": keys.take(pa.array(rows)), "at": np.concatenate([f[0] for f in found]),
                     "gram": np.concatenate([f[2] for f in found]).astype(np.int64)}
         return step
-    path = scratch_path(spark, "minimizers")
-    map_rows(keyed, make, "text_key binary, at long, gram long").write.parquet(path)
-    minimizers = spark.read.parquet(path)
+    all_minimizers = scratch_path(spark, "minimizers")
+    map_rows(keyed, make, "text_key binary, at long, gram long").write.option("compression", "zstd").parquet(all_minimizers)
+    minimizers = spark.read.parquet(all_minimizers)
     place = F.xxhash64("text_key", "at")  # the same for equal texts, which need no comparing
     # Written first, so that the join has two plain sides and Spark can split a minimizer that many texts share.
     shared = materialize(minimizers.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b"))
@@ -234,8 +244,9 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW
     wanted = minimizers.join(shared, "gram").groupBy("text_key").agg(F.collect_set("gram").alias("grams"))
     texts = keyed.groupBy("text_key").agg(F.first("text").alias("content"), F.count(F.lit(1)).alias("copies"))
     path = scratch_path(spark, "texts-with-repeats")
-    texts.join(wanted, "text_key").write.parquet(path)
+    texts.join(wanted, "text_key").write.option("compression", "zstd").parquet(path)
     texts = spark.read.parquet(path)
+    drop_scratch(spark, all_minimizers)
     runs = _repeated(texts.withColumnRenamed("text_key", "owner"), window)
     byte_runs = F.array_sort(F.collect_set(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end"))))
     merged = F.expr(f"""aggregate(runs, CAST(array() AS array<struct<start: bigint, end: bigint>>), (done, r) ->
@@ -244,17 +255,47 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW
                   'end', greatest(element_at(done, -1).end, r.end)))),
            concat(done, array(r))))""")
     spans = runs.groupBy(F.col("owner").alias("text_key")).agg(byte_runs.alias("runs")).select("text_key", merged.alias("spans"))
-    return texts.where("copies = 1").join(spans, "text_key").select("text_key", F.col("content").alias("text"), "spans")
+    return texts.join(spans, "text_key").select("text_key", F.col("content").alias("text"), "copies", "spans")
 
 
-def count_whole_words(text: bytes, start: int, end: int) -> int:
-    """Words of text[start:end], without those that begin before or go on after it."""
-    def splits_word(at: int) -> bool:
+def word_passages(text: bytes, start: int, end: int, length: int) -> tuple[np.ndarray, list[int], list[int]]:
+    """Hash, start and end of every passage of `length` words within text[start:end].
+
+    A word that the span's edge cuts between two letters or digits does not count.
+    """
+    def inside_word(at: int) -> bool:
         return 0 < at < len(text) and all(c > 127 or chr(c).isalnum() for c in text[at - 1:at + 1])
-    return len(text[start:end].split()) - splits_word(start) - splits_word(end)
+    words = [m.span() for m in WORD.finditer(text, start, end)]
+    words = words[inside_word(start):len(words) - inside_word(end)]
+    if len(words) < length:
+        return np.empty(0, np.uint64), [], []
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, (text[a:b] for a, b in words), repeat(7)), np.uint64, len(words))
+    return _polynomials(hashes, length), [a for a, _ in words[:len(words) - length + 1]], [b for _, b in words[length - 1:]]
 
 
-def _cut(with_text: bool, least_words: int):
+def repeated_passages(spans: DataFrame, length: int) -> DataFrame:
+    """Narrow the spans down to passages of `length` words and more that occur as a whole somewhere else.
+
+    Neighbouring strings of a span may have been found in different places, so
+    the span itself need not occur again.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, text, parts in (r for b in batches for s in steps(b) for r in zip(*(c.to_pylist() for c in s.columns), strict=True)):
+            for start, end in ((p["start"], p["end"]) for p in parts):
+                hashes, first, last = word_passages(text, start, end, length)
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(first), pa.binary()), pa.array(hashes.astype(np.int64)),
+                                                  pa.array(first, pa.int64()), pa.array(last, pa.int64())], ["text_key", "hash", "start", "end"])
+    spark, path = spans.sparkSession, scratch_path(spans.sparkSession, "passages")
+    (spans.select("text_key", "text", "spans").mapInArrow(run, "text_key binary, hash long, start long, end long")
+     .write.option("compression", "zstd").parquet(path))
+    passages = spark.read.parquet(path)
+    place = F.xxhash64("text_key", "start")  # ends of spans may overlap, so that a place is listed twice
+    again = passages.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("hash")
+    found = passages.join(again, "hash").groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return spans.drop("spans").join(found, "text_key")
+
+
+def _cut(with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from hashlib import sha256
         for batch in batches:
@@ -262,8 +303,6 @@ def _cut(with_text: bool, least_words: int):
             for key, text, spans in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 gone: list[list[int]] = []
                 for start, end in ((s["start"], s["end"]) for s in spans):
-                    if least_words and count_whole_words(text, start, end) < least_words:
-                        continue
                     if gone and start <= gone[-1][1]:
                         gone[-1][1] = max(end, gone[-1][1])
                     else:
@@ -289,11 +328,15 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", with_text: bool = Fa
     in the input, the same text included, is removed; matches do not cross texts.
     Null texts count as empty. Of equal texts of that length and more nothing is
     left. A character cut by the edge of a removed string is left out of kept_text.
-    Repeated strings of fewer than `least_words` whole words stay.
+    With `least_words`, only passages of so many whole words and more that occur
+    again as a whole are removed; `window` must not exceed their bytes.
     """
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    cut = repeated_spans(docs, text_col, window).mapInArrow(
-        _cut(with_text, least_words), "text_key binary, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    spans = repeated_spans(docs, text_col, window)
+    if least_words:
+        spans = repeated_passages(spans, least_words)
+    cut = spans.where("copies = 1").select("text_key", "text", "spans").mapInArrow(
+        _cut(with_text), "text_key binary, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     long = F.octet_length(text_col) >= window
     if least_words:
         long &= F.regexp_count(F.col(text_col), F.lit(f"[^{SPACE}]+")) >= least_words

@@ -161,3 +161,14 @@ def test_windows_come_out_nearly_equal():
     assert len(packing.fill_windows([600] * 100, 1024)) <= 60  # two of them never fit together
     assert len(loads) == 500 and loads.max() - loads.min() < 100
     assert packing.spread(np.array([5, 4, 3]), 8).tolist() == [0, 1, 2]
+
+
+def test_only_whole_repeated_passages_are_cut(spark):
+    from ringdex.llm import repeats
+    words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    passage, mixed = words[:60], words[100:170]
+    texts = [words[200:230] + passage + words[230:240], words[240:260] + passage, words[260:280] + mixed + words[280:290],
+             words[290:300] + mixed[:45] + words[300:310], words[310:320] + mixed[25:] + words[320:330], words[330:340] + passage[:50]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in repeats.without_repeats(docs, window=101, least_words=51).collect()}
+    assert left == {0: words[200:240], 1: words[240:260], **{i: texts[i] for i in (2, 3, 4, 5)}}
