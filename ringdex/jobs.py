@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringdex.operators import changes as ch
-from ringdex.operators import cover, enrichment, graph, loader, molfiles, registry as reg, sketches, store as st
+from ringdex.operators import cover, enrichment, graph, loader, molfiles, registry as reg, sketches, store as st, substituents
 from ringdex.plans import hooks, indexing, runs
 from ringdex.session import scratch_path
 from ringdex.sources.tables import SCHEMAS
@@ -297,8 +297,8 @@ def annotate_structures(spark, tables_dir):
 
 
 def fragment_table(spark, tables_dir):
-    """Registry structures to the fragment table: one row per structure and fragment key."""
-    return indexing.fragment_table(_annotated_registry(spark, tables_dir))
+    """Registry structures to the fragment table, written and read back: one row per structure and fragment key."""
+    return _written(spark, indexing.fragment_table(_annotated_registry(spark, tables_dir)), "fragment_table")
 
 
 def status_report(spark, tables_dir):
@@ -346,6 +346,11 @@ def scaffold_hierarchy(spark, tables_dir):
                                                       "ring_systems", "structures")
 
 
+def scaffold_substituents(spark, tables_dir):
+    """The groups that hang on the ring scaffold of each distinct registry structure."""
+    return substituents.substituents(_t(spark, tables_dir, "sample_registry"))
+
+
 def registry_fragment_export(spark, tables_dir):
     """Whole registry run: fragment table written as TSV part files, with run counts."""
     return indexing.export(_annotated_registry(spark, tables_dir), scratch_path(spark, "registry_fragments"))

@@ -5,8 +5,9 @@ from itertools import combinations
 
 import pytest
 
+from ringdex.operators.substituents import substituents
 from ringdex.plans import indexing
-from tests.brute import bond_order, parse
+from tests.brute import bond_order, hydrogens, parse
 
 TEXTS = ["C(C1CC1)(C1CC1)C(C1CC1)(C1CC1)C1CC1", "C1CC1CC1CCC(CC1)Cc1ccncc1", "O=C1CCCC1C(=O)C1CC1", "c1ccccc1Cc1ccncc1",
          "C1CC12CCC2C1CCC1", "[H]C1CC1C1CCC1.Cl", "C1CC1.C1CCC1CCC1CC1C", "C1CC1" * 7, "C1CC1C(C)(C)(C)C.C1CCC1", "c1ccccc1C=C", "CCO", "C1C"]
@@ -94,3 +95,39 @@ def test_extensions_by_one_system(fragments):
             want[key[text, sets[small]], key[text, sets[large]], len(large)].add(text)
     found = {(r.smaller, r.larger, r.ring_systems): r.structures for r in indexing.scaffold_extensions(fragments).collect()}
     assert found == {k: len(v) for k, v in want.items()} and found
+
+
+def groups_by_hand(text):
+    """{(scaffold atom, group atom, heavy atoms, element counts)} over all components of the greatest size."""
+    atoms, bonds = parse(text)
+    links = defaultdict(set)
+    for a, b, _ in bonds:
+        links[a].add(b)
+        links[b].add(a)
+    heavy = {i + 1 for i, a in enumerate(atoms) if a["el"] != "H"}
+    parts, counts, found = components(range(1, len(atoms) + 1), links), hydrogens(atoms, bonds), set()
+    double = {frozenset(b[:2]) for b in bonds if bond_order(atoms, b) == 2}
+    for part in (p for p in parts if len(p & heavy) == max(len(q & heavy) for q in parts)):
+        def on_cycle(a, b):
+            without = defaultdict(set, {k: links[k] - ({b} if k == a else {a} if k == b else set()) for k in part})
+            return any({a, b} <= c for c in components(part, without))
+        cyclic = {a for a in part for b in links[a] if on_cycle(a, b)}
+        core = part & heavy if cyclic else set()
+        while gone := {a for a in core if a not in cyclic and len(links[a] & core) < 2}:
+            core -= gone
+        core |= {a for a in (part & heavy) - core if len(links[a] & heavy) == 1 and any(frozenset((a, b)) in double for b in links[a] & core)}
+        for group in components(part - core, defaultdict(set, {a: links[a] - core for a in part - core})):
+            for a in group & heavy:
+                for b in links[a] & core:
+                    elements = [atoms[i - 1]["el"] for i in group] + ["H"] * sum(counts[i - 1] for i in group)
+                    order = sorted(set(elements), key=lambda e: (("C" in elements) and {"C": -2, "H": -1}.get(e, 0), e))
+                    formula = "".join(e + (str(n) if (n := elements.count(e)) > 1 else "") for e in order)
+                    found.add((text, b, a, len(group & heavy), formula))
+    return found
+
+
+def test_groups_on_the_scaffold(spark):
+    texts = [*TEXTS, "c1ccccc1", "Cc1ccccc1", "OC(=O)c1ccc(cc1)C([H])([2H])N.CC", "C1CC1C.C1CC1O", "ClC1CC1C(=O)C2CC2C(F)(F)F", "O=C=C1CC1", "BrC1CC1[N+](=O)[O-]", "C1CC"]
+    rows = spark.createDataFrame([("s", t) for t in [*texts, texts[0]]] + [("s", None)], "sample_id string, smiles_iso string")
+    found = [tuple(r) for r in substituents(rows).collect()]
+    assert len(found) == len(set(found)) and set(found) == {row for t in texts if parse(t) for row in groups_by_hand(t)}
