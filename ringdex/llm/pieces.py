@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ringdex.llm.text import Memo, map_rows
 
 SPACE_MARK = "▁"
-MEMO = 200_000
+MEMO = 100_000
 WORD = re.compile(" +[^ \n]*|\n+|[^ \n]+")
 # The same, but "word," is two parts: for models without a piece that joins a letter to a comma or full stop.
 WORD_OR_MARK = re.compile(r" *[^ \n.,]*[a-zß-ÿ](?=[.,])| +[^ \n]*|\n+|[^ \n]+")
@@ -152,6 +152,11 @@ def _model(path: str) -> PieceModel:
     return _MODELS[path]
 
 
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+
+
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids) per row. A null or empty text has no ids.
 
@@ -164,9 +169,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
 
         def step(ids, texts):
             found = [run((t or b"").decode("utf-8", "replace")) for t in texts]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
-            values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-            return {"doc_id": ids, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
+            return {"doc_id": ids, "ids": _lists(found)}
         return step
     return map_rows(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col)), make,
                     "doc_id long, ids array<int>")
@@ -182,5 +185,13 @@ def decode(encoded: DataFrame, model: str, ids_col: str = "ids") -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
-    """doc_id, n_tokens, ids, and text as decoded from the ids (empty for a null text)."""
-    return decode(encode(docs, model), model).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
+    """doc_id, n_tokens, ids, and text as decoded from the ids (empty for a null text), in one pass."""
+    def make():
+        pieces = _model(model)
+
+        def step(ids, texts):
+            found = [pieces.pack((t or b"").decode("utf-8", "replace")) for t in texts]
+            spelled = [pieces.decode(np.frombuffer(p, "<i4").tolist()).decode("utf-8", "replace") for p in found]
+            return {"doc_id": ids, "n_tokens": [len(p) // 4 for p in found], "ids": _lists(found), "text": spelled}
+        return step
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, n_tokens long, ids array<int>, text string")

@@ -172,3 +172,11 @@ def test_only_whole_repeated_passages_are_cut(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     left = {r.doc_id: r.text.split() for r in repeats.without_repeats(docs, window=101, least_words=51).collect()}
     assert left == {0: words[200:240], 1: words[240:260], **{i: texts[i] for i in (2, 3, 4, 5)}}
+
+
+def test_pieces_decode_from_their_ids(spark):
+    from ringdex.llm import pieces
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["river of délta\n ▁x", "", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in pieces.decode(pieces.encode(docs, model), model).collect()} == {0: texts[0], 1: "", 2: ""}
