@@ -19,6 +19,7 @@ from ringdex.plans import hooks, indexing, runs
 from ringdex.session import scratch_path
 from ringdex.sources.tables import SCHEMAS
 from ringdex.streaming import changes as streams
+from ringdex.streaming import history as history_streams
 from ringdex.streaming import index as index_streams
 from ringdex.sources import catalogue as cat
 from ringdex.sources import registry as src
@@ -222,7 +223,11 @@ def registry_as_of(spark, tables_dir):
 
 
 def registry_history(spark, tables_dir):
-    return ch.history(_t(spark, tables_dir, "sample_registry"), _t(spark, tables_dir, "registry_changes"))
+    """Every version of every sample's structure, from a history table that the change stream is merged into."""
+    table, ck = scratch_path(spark, "registry_history"), scratch_path(spark, "registry_history_ck")
+    history_streams.create_history(_t(spark, tables_dir, "sample_registry"), table)
+    history_streams.history_stream(streams.change_stream(spark, f"{tables_dir}/registry_changes.parquet"), table, ck)
+    return history_streams.read_history(spark, table)
 
 
 def late_change_report(spark, tables_dir):
