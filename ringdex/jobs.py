@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringdex.operators import changes as ch
-from ringdex.operators import cover, enrichment, graph, loader, molfiles, registry as reg, sketches, store as st, substituents
+from ringdex.operators import cover, enrichment, graph, loader, molfiles, registry as reg, sketches, store as st, substituents, substructures
 from ringdex.plans import hooks, indexing, runs
 from ringdex.session import scratch_path
 from ringdex.sources.tables import SCHEMAS
@@ -27,6 +27,7 @@ from ringdex.sources.tables import read_table
 
 LOAD_SOURCE = "screening"
 LOAD_TIME = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+SEARCHED = ["c1ccccc1C(=O)N", "c1ccncc1", "C1CCNCC1", "S(=O)(=O)N", "[N+](=O)[O-]", "OCCO"]
 AS_OF_TIME = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -356,6 +357,11 @@ def scaffold_substituents(spark, tables_dir):
     return substituents.substituents(_t(spark, tables_dir, "sample_registry"))
 
 
+def substructure_search(spark, tables_dir):
+    """Registry structures that contain each of a few common groups, and how often."""
+    return substructures.substructures(_t(spark, tables_dir, "sample_registry"), SEARCHED)
+
+
 def registry_fragment_export(spark, tables_dir):
     """Whole registry run: fragment table written as TSV part files, with run counts."""
     return indexing.export(_annotated_registry(spark, tables_dir), scratch_path(spark, "registry_fragments"))
