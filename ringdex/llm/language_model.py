@@ -13,8 +13,9 @@ spelled one.
 Probabilities use interpolated Witten-Bell smoothing, so the bytes after any
 context add up to one. Every context seen in training counts. Those that make up
 at least one in 200,000 of the training bytes are states of the automaton, which
-every task holds; the others stay in a table that grows with the corpus. Words
-with a byte after such a rare context are listed, and their weights are joined.
+every task holds, together with the weights of single sequences that make up one in
+two million. The others stay in a table that grows with the corpus: words with
+such a rare sequence are listed, and their weights are joined, as are the counts of rare words.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from ringdex.session import materialize, scratch_path
 
 ORDER = 5
 MIN_SHARE = 5e-6                # contexts with this share of the training bytes are known to every task
+SEQUENCE_SHARE = 5e-7           # so are sequences with this share, at most two million, if their contexts are not
 END = 0x0A                      # closes a text; words hold no line feed
 STEP = 512                      # bytes that one lane of a walk reads
 CHUNK = 2 << 20
@@ -87,6 +89,7 @@ class Automaton:
         weights = np.full((size, len(seen) + 1), 1 / 256)
         self.next = np.zeros(weights.shape, np.int32)
         self.start = 0
+        self.sequences, self.weights = np.empty(0, np.int64), np.empty(0)  # five bytes each, sorted, and the last one's log10 weight
         for k in sorted(contexts):
             codes, at = contexts[k], first[k] + np.arange(len(contexts[k]))
             if k:  # where the failure arc of each state leads
@@ -122,12 +125,22 @@ class Automaton:
                 length[found], state[found] = k, self.first[k] + at[found]
         return length, state
 
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the five-byte sequences have a weight of their own, and those weights."""
+        if not len(self.sequences):
+            return np.zeros(len(grams), bool), np.empty(0)
+        at = np.minimum(np.searchsorted(self.sequences, grams), len(self.sequences) - 1)
+        found = self.sequences[at] == grams
+        return found, self.weights[at[found]]
+
     def token_scores(self, texts: list[bytes | None]) -> np.ndarray:
         """log10 probability of every word (with its space) and end of all texts, in order."""
         return self.walk(texts)[0]
 
     def walk(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray, np.ndarray]:
-        """token_scores, whether all bytes of a token were read in states of full length, and where tokens stand.
+        """token_scores, whether the weights of all bytes of a token are final, and where tokens stand.
+
+        Weights are final in states of full length and for sequences with a weight of their own.
 
         The last three are a byte string and the start and end in it of every
         token with the four bytes before it.
@@ -152,13 +165,17 @@ class Automaton:
                 scores[i - warm] = log[arc]
                 short[i - warm] = state < full
             state = nexts[arc].astype(np.int64)
-        total = np.r_[0.0, np.cumsum(scores.T.reshape(-1), dtype=np.float64)]
+        scores, short = scores.T.reshape(-1), short.T.reshape(-1)
+        at = np.flatnonzero(short[:len(plain) - warm])
+        found, weights = self.look_up(sum(plain[at + k].astype(np.int64) << (8 * (warm - k)) for k in range(ORDER)))
+        scores[at[found]], short[at[found]] = weights, False
+        total = np.r_[0.0, np.cumsum(scores, dtype=np.float64)]
         text_ends = np.cumsum([warm + len(d) for d in data])
         last = np.flatnonzero(plain[warm:] == 0x20)
         stops = np.sort(np.r_[last + 1, text_ends])
         starts = np.r_[0, stops[:-1]]
         starts[np.searchsorted(stops, np.r_[0, text_ends[:-1]], side="right")] += warm  # padding before a text
-        shorts = np.r_[0, np.cumsum(short.T.reshape(-1))]
+        shorts = np.r_[0, np.cumsum(short)]
         return total[stops] - total[starts], shorts[stops] == shorts[starts], joined, starts, stops + warm
 
 
@@ -245,7 +262,11 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _walk(docs: DataFrame, shared: Broadcast, total: int, scale: float) -> DataFrame:
-    """Sums over the tokens of every text whose counts and contexts every task knows; the others are listed."""
+    """Sums over the tokens of every text whose counts and weights every task knows; the others are listed.
+
+    `seldom` has words that lack only their count, with their spelled score;
+    `rare` has tokens with a byte whose weight is missing.
+    """
     def make():
         walker, counts = shared.value
         first, done = TaskContext.get().partitionId() << 40, 0
@@ -258,22 +279,26 @@ def _walk(docs: DataFrame, shared: Broadcast, total: int, scale: float) -> DataF
             spelled, full, data, begin, end = walker.walk(texts)
             n = np.fromiter(map(counts.get, flat, repeat(0)), np.float64, len(flat))
             known = full & (n > 0)
-            rare, starts = np.flatnonzero(~known), np.r_[0, np.cumsum(sizes)[:-1]]
+            rare, seldom, starts = np.flatnonzero(~full), np.flatnonzero(full & ~known), np.r_[0, np.cumsum(sizes)[:-1]]
             base = np.where(known, np.log10((n + 0.5) / scale), 0.0)
             score = np.where(known, np.log10(np.maximum((n / max(total, 1) + 10.0**spelled) / 2, 1e-300)), 0.0)
             row = np.arange(first + done, first + done + len(texts))
             done += len(texts)
-            offsets = np.searchsorted(rare, np.r_[starts, len(flat)])
+            offsets, places = (np.searchsorted(at, np.r_[starts, len(flat)]) for at in (rare, seldom))
+            uncounted = pa.StructArray.from_arrays([pa.array([flat[i] for i in seldom.tolist()], pa.binary()),
+                                                    pa.array(spelled[seldom], pa.float64())], ["word", "spelled"])
             listed = pa.array([data[a:b] for a, b in zip(begin[rare].tolist(), end[rare].tolist(), strict=True)], pa.binary())
             return {"row": row, "doc_id": ids, "n_tokens": sizes, "n_known": np.add.reduceat(known.astype(np.int64), starts),
                     "base": np.add.reduceat(base, starts), "score": np.add.reduceat(score, starts),
-                    "rare": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), listed)}
+                    "rare": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), listed),
+                    "seldom": pa.ListArray.from_arrays(pa.array(places, pa.int32()), uncounted)}
         return step
-    return map_rows(docs, make, "row long, doc_id long, n_tokens long, n_known long, base double, score double, rare array<binary>")
+    return map_rows(docs, make, "row long, doc_id long, n_tokens long, n_known long, base double, score double, rare array<binary>, "
+                    "seldom array<struct<word:binary,spelled:double>>")
 
 
 def _spell(tokens: DataFrame, shared: Broadcast) -> DataFrame:
-    """Per listed token: a number, the score of the bytes read in states of full length, and the sequences of the others."""
+    """Per listed token: a number, the score of the bytes whose weights are final, and the sequences of the others."""
     def make():
         model = shared.value[0]
         done = TaskContext.get().partitionId() << 40
@@ -288,6 +313,9 @@ def _spell(tokens: DataFrame, shared: Broadcast) -> DataFrame:
             length, state = model.find(gram)
             rare = length < ORDER - 1
             known = np.where(rare, 0.0, model.log[state, model.column[gram & 0xFF]])
+            at = np.flatnonzero(rare)
+            found, weights = model.look_up(gram[at])
+            known[at[found]], rare[at[found]] = weights, False
             offsets = np.searchsorted(owner[rare], np.arange(len(tokens) + 1))
             return {"number": number, "token": pa.array(tokens, pa.binary()), "spelled": np.bincount(owner, known, len(tokens)),
                     "grams": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(gram[rare]))}
@@ -304,7 +332,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     with one half added) and score (that of the n-gram model). Null texts count
     as empty; without training rows both models are uniform. Words that make up
     a millionth of the corpus or more (so at most a million) and contexts with
-    a share of `min_share` are looked up in each task. The counts of all others
+    a share of `min_share` are looked up in each task, as are common sequences. The counts of all others
     are joined; `min_share` does not change the scores.
     """
     learned = docs.where(training)
@@ -314,7 +342,11 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     table = counts.where(F.col("n") >= FREQUENT * total).toPandas()
     frequent = dict(zip(map(bytes, table["word"]), table["n"].tolist(), strict=True))
     grams = _store(count_ngrams(learned, text_col), "sequence-counts")
-    shared = docs.sparkSession.sparkContext.broadcast((build_automaton(grams, min_share), frequent))
+    context, model = docs.sparkSession.sparkContext, build_automaton(grams, min_share)
+    common = grams.where(F.col("n") >= SEQUENCE_SHARE * grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    table = _rare_weights(grams, common, context.broadcast((model, frequent))).orderBy("gram").toPandas()
+    model.sequences, model.weights = table["gram"].to_numpy(np.int64), table["weight"].to_numpy(np.float64)
+    shared = context.broadcast((model, frequent))
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col))
     scored = _store(_walk(slim, shared, total, scale), "scored-texts")
     listed = scored.select("row", F.explode("rare").alias("token"))
@@ -323,13 +355,20 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     weights = _store(_rare_weights(grams, wanted.select("gram").distinct(), shared), "sequence-weights")
     joined = wanted.join(weights, "gram").groupBy("number").agg(F.sum("weight").alias("weight"))
     word = F.expr(f"IF(octet_length(token) = {ORDER}, X'0A', substring(token, {ORDER}, octet_length(token) - {ORDER}))")
-    whole, spelled = F.col("n") / F.lit(max(total, 1)), F.col("spelled") + F.coalesce("weight", F.lit(0.0))
-    values = tokens.drop("grams").join(joined, "number", "left").withColumn("word", word).join(counts, "word", "left").select(
-        "token", "n", F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale)).alias("one_base"),
-        F.when(F.col("n") > 0, F.log10((whole + F.pow(F.lit(10.0), spelled)) / 2)).otherwise(spelled - F.log10(F.lit(2.0))).alias("one_score"))
-    rare = listed.join(values, "token").groupBy("row").agg(
+    spelled = F.col("spelled") + F.coalesce("weight", F.lit(0.0))
+
+    def valued(words: DataFrame, *keys: str) -> DataFrame:
+        """The scores of words, from their counts and spelled scores."""
+        mean = F.log10((F.col("n") / F.lit(max(total, 1)) + F.pow(F.lit(10.0), F.col("spelled"))) / 2)
+        return words.join(counts, "word", "left").select(
+            *keys, "n", F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale)).alias("one_base"),
+            F.when(F.col("n") > 0, mean).otherwise(F.col("spelled") - F.log10(F.lit(2.0))).alias("one_score"))
+
+    by_token = valued(tokens.drop("grams").join(joined, "number", "left").select("token", word.alias("word"), spelled.alias("spelled")), "token")
+    single = valued(scored.select("row", F.inline("seldom")), "row")
+    rare = listed.join(by_token, "token").drop("token").unionByName(single).groupBy("row").agg(
         F.sum("one_base").alias("rare_base"), F.sum("one_score").alias("rare_score"), F.count("n").alias("rare_known"))
-    return (scored.drop("rare").join(rare, "row", "left")
+    return (scored.drop("rare", "seldom").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
