@@ -19,6 +19,7 @@ from ringdex.plans import hooks, indexing, runs
 from ringdex.session import scratch_path
 from ringdex.sources.tables import SCHEMAS
 from ringdex.streaming import changes as streams
+from ringdex.streaming import compounds
 from ringdex.streaming import history as history_streams
 from ringdex.streaming import index as index_streams
 from ringdex.sources import catalogue as cat
@@ -424,6 +425,15 @@ def registry_change_apply(spark, tables_dir):
     return streams.read_registry_table(spark, table)
 
 
+def compound_registration(spark, tables_dir):
+    """Every present sample with the lasting number of its compound, and whether the registry ever held that compound before."""
+    register, ck = scratch_path(spark, "compound_register"), scratch_path(spark, "compound_register_ck")
+    registry = _t(spark, tables_dir, "sample_registry")
+    compounds.create_register(registry, register)
+    compounds.register_stream(streams.change_stream(spark, f"{tables_dir}/registry_changes.parquet"), register, ck)
+    return compounds.read_register(spark, register, registry)
+
+
 # Approximate and graph reports
 
 def approx_fragment_heavy_hitters(spark, tables_dir):

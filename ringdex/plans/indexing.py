@@ -156,11 +156,14 @@ def standardization_report(structures: DataFrame, kind: str = "smiles") -> DataF
     return out.unionByName(bad)
 
 
+def text_keys(structures: DataFrame, kind: str = "smiles") -> DataFrame:
+    """H1..H4 of the standardized structure and H5 of the structure as given, per distinct valid STRUCTURE."""
+    return keys_and_graphs(keyed_texts(structures, kind)).select(F.col("_text").alias("STRUCTURE"), *HASHES)
+
+
 def structure_keys(structures: DataFrame, kind: str = "smiles") -> DataFrame:
-    """Per input row H1..H4 of the standardized structure and H5 of the structure as given."""
-    per_text = keys_and_graphs(keyed_texts(structures, kind)).select("_text", *HASHES)
-    return (structures.join(per_text, structures["STRUCTURE"] == per_text["_text"], "left")
-            .select("STRUC_ID", "STRUCTURE", *HASHES))
+    """The five keys of every input row; null where the structure is missing or invalid."""
+    return structures.join(text_keys(structures, kind), "STRUCTURE", "left").select("STRUC_ID", "STRUCTURE", *HASHES)
 
 
 def fragments_by_text(structures: DataFrame, kind: str = "smiles", allow_benzene: bool = False) -> DataFrame:
