@@ -134,5 +134,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     """
     text = F.xxhash64(text_col)
     found = (contaminated(docs.select(text.alias("_text"), text_col), benchmark, "_text", text_col)
-             .select(F.col("doc_id").alias("_found")).distinct())
-    return docs.join(found, text == F.col("_found"), "left_anti")
+             .select(F.col("doc_id").alias("_text")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), text.alias("_text"))  # own names cannot clash inside
+    return rows.join(found, "_text", "left_anti").select("row.*")

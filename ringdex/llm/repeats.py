@@ -363,9 +363,10 @@ def repeat_report(docs: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, least_words: int = 0) -> DataFrame:
     """The documents with repeated strings cut out of text, and n_chars counted anew where text changed."""
-    cut = remove_repeats(docs, with_text=True, window=window, least_words=least_words)
+    others = F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("row")  # own names cannot clash inside
+    cut = remove_repeats(docs.select(others, "text"), with_text=True, window=window, least_words=least_words)
     changed = F.col("_r.n_removed") > 0
     new = {"text": F.when(changed, F.col("_r.kept_text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(changed, F.char_length("_r.kept_text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumns(new).select(*docs.columns)
+        new["n_chars"] = F.when(changed, F.char_length("_r.kept_text").cast("long")).otherwise(F.col("row.n_chars"))
+    return cut.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

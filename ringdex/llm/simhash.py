@@ -160,5 +160,5 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = materialize(docs.select(F.col(id_col).alias("_id"), text.alias("_text")).distinct().join(groups, "_text"))
     first = materialize(members.groupBy("_group").agg(F.min("_id").alias("_first")))
     gone = members.join(first, "_group").where("_id <> _first").select("_id", "_text")
-    return (docs.join(gone, (F.col(id_col) == F.col("_id")) & (text == F.col("_text")), "left_anti")
-            .dropDuplicates([id_col, text_col]))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), text.alias("_text"))  # own names cannot clash inside
+    return rows.join(gone, ["_id", "_text"], "left_anti").select("row.*").dropDuplicates([id_col, text_col])

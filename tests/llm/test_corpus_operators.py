@@ -319,6 +319,48 @@ def test_quality_rejects_unnatural_text(spark):
     assert [i for i, r in found.items() if not r.kept and not r.base_failed] == [100]
 
 
+def test_quality_learns_every_language_and_measures_its_distance(spark):
+    stems = {"aa": ["kalo", "mira", "tovu", "sela", "Ni"], "bb": ["brisk", "thorn", "fjeld", "grump", "of"]}
+    texts = [(i, " ".join(rng.choice(stems[lang]) + rng.choice(["", "", str(i)]) for _ in range(70)), lang)
+             for i in range(24) for lang in [("aa", "bb")[i % 2]]] + [(90, "kalo " * 9, "aa"), (91, "zzz", "cc")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    references = quality.learn_references(docs)
+    assert set(references.shares) == {"aa", "bb"} and {"kalo", "ni", "thorn", "of"} <= set(references.words)
+
+    def histograms(text):
+        words = [w.lower() for w in text.split()]
+        common = [words.count(w) for w in references.words]
+        kinds = [sum(map(test, text)) for test in (str.islower, str.isspace, str.isupper, str.isdigit)]
+        return {"classes": [*kinds, 0, 0, len(text) - sum(kinds)], "common": [*common, len(words) - sum(common)]}
+
+    def distance(p, q):
+        p = [x / sum(p) for x in p]
+        mean = [(x + y) / 2 for x, y in zip(p, q, strict=True)]
+        return math.sqrt(max(0, sum(x * math.log2(x / m) for side in (p, q) for x, m in zip(side, mean, strict=True) if x) / 2))
+
+    for i, r in by_id(quality.quality_report(docs)).items():
+        own = histograms(dict((n, t) for n, t, _ in texts)[i])
+        if i >= 90:
+            assert r.class_distance is r.word_distance is None
+            continue
+        want = {k: min(distance(own[k], ref[k]) for ref in references.shares.values()) for k in own}
+        assert (r.class_distance, r.word_distance) == pytest.approx((want["classes"], want["common"]), abs=1e-6)
+        assert r.kept == (not r.base_failed and sum(want.values()) / 2 <= quality.MAX_DISTANCE)
+
+
+def test_filters_leave_clashing_columns_alone(docs):
+    clashing = ["_q", "_id", "_text", "_found", "_r", "_key", "_bytes", "_sha", "_change", "_group", "row", "place", "words", "a.b"]
+    plain_docs = docs.select("doc_id", "text", "lang", "n_chars")
+    more = plain_docs.select("*", *(F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in clashing))
+    benchmark = docs.where("doc_id < 3").selectExpr("doc_id AS item_id", "text")
+    for keep in (quality.keep_good, simhash.keep_first, repeats.without_repeats, lambda d: decontaminate.drop_contaminated(d, benchmark)):
+        kept, want = keep(more), keep(plain_docs)
+        assert kept.columns == more.columns
+        rows = kept.collect()
+        assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in clashing)
+        assert Counter(r[:4] for r in rows) == Counter(map(tuple, want.collect()))
+
+
 def test_token_counts_equal_greedy_search(docs):
     vocabulary = token_counts.load_pieces(PIECES)
     known, longest = set(vocabulary), max(map(len, vocabulary))
