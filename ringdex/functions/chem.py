@@ -15,7 +15,7 @@ them.
 
 from __future__ import annotations
 
-from ringdex.functions.smiles import DEFAULT_VALENCES, _sql_str
+from ringdex.functions.smiles import DEFAULT_VALENCES, _sql_str, count_ends
 
 ATOM_TYPE = "struct<el:string,ar:boolean,chg:int,iso:int,h:int,chi:int>"
 BOND_TYPE = "struct<a:int,b:int,o:int,d:int,f:int,pa:int,pb:int>"
@@ -39,8 +39,8 @@ def neighbours(A: str, B: str) -> str:
 
 
 def valence_sums(A: str, B: str) -> str:
-    return (f"aggregate({B}, array_repeat(0, size({A})), (acc, x) -> "
-            f"transform(acc, (v, j) -> v + IF(j + 1 = x.a OR j + 1 = x.b, {weight('x')}, 0)))")
+    ends = f"flatten(transform({B}, x -> flatten(array_repeat(IF(x.a = x.b, array(x.a), array(x.a, x.b)), {weight('x')}))))"
+    return count_ends(ends, f"size({A})")
 
 
 def implicit_h(A: str, VS: str) -> str:
@@ -60,9 +60,9 @@ def implicit_h(A: str, VS: str) -> str:
 
 def components(A: str, B: str) -> str:
     """Component label per atom: the smallest atom number of its component."""
-    return (f"aggregate({B}, sequence(1, greatest(size({A}), 1)), (lab, x) -> "
-            "IF(lab[x.a - 1] = lab[x.b - 1], lab, transform(lab, v -> "
-            "IF(v = greatest(lab[x.a - 1], lab[x.b - 1]), least(lab[x.a - 1], lab[x.b - 1]), v))))")
+    return (f"aggregate({B}, sequence(1, greatest(size({A}), 1)), (lab, x) -> IF(lab[x.a - 1] = lab[x.b - 1], lab, "
+            "transform(array(named_struct('old', greatest(lab[x.a - 1], lab[x.b - 1]), 'new', least(lab[x.a - 1], lab[x.b - 1]))), "
+            "q -> transform(lab, v -> IF(v = q.old, q.new, v)))[0]))")
 
 
 def keep_index(flags: str) -> str:
@@ -74,7 +74,7 @@ def keep_index(flags: str) -> str:
 def subgraph_atoms(A: str, flags: str, h_extra: str = "0") -> str:
     """Kept atoms in order; `h_extra` (uses a, i) is added to each kept atom's hydrogens."""
     return (f"transform(filter(transform({A}, (a, i) -> named_struct('a', a, 'k', {flags}[i], "
-            f"'e', {h_extra})), z -> z.k), z -> named_struct('el', z.a.el, 'ar', z.a.ar, 'chg', z.a.chg, "
+            f"'e', IF({flags}[i], {h_extra}, 0))), z -> z.k), z -> named_struct('el', z.a.el, 'ar', z.a.ar, 'chg', z.a.chg, "
             "'iso', z.a.iso, 'h', z.a.h + z.e, 'chi', z.a.chi))")
 
 
@@ -123,8 +123,6 @@ def ring_bonds(B: str, PA: str, LV: str, n: str) -> str:
 
 def ring_systems(A: str, B: str, RB: str) -> str:
     """Ring-system label per atom (0 for atoms on no ring bond)."""
-    lab = (f"aggregate(filter({B}, (x, i) -> {RB}[i]), sequence(1, greatest(size({A}), 1)), (lab, x) -> "
-           "IF(lab[x.a - 1] = lab[x.b - 1], lab, transform(lab, v -> "
-           "IF(v = greatest(lab[x.a - 1], lab[x.b - 1]), least(lab[x.a - 1], lab[x.b - 1]), v))))")
+    lab = components(A, f"filter({B}, (x, i) -> {RB}[i])")
     ends = f"flatten(transform(filter({B}, (x, j) -> {RB}[j]), x -> array(x.a, x.b)))"
     return f"transform(array({ends}), re -> transform({lab}, (l, i) -> IF(array_contains(re, i + 1), l, 0)))[0]"

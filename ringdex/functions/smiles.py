@@ -50,15 +50,16 @@ def _sql_str(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-_KIND = f"""CASE
-  WHEN length(t) > 1 AND substr(t, 1, 1) = '[' THEN 'A'
-  WHEN t IN ({_sql_list(ORGANIC)}) THEN 'A'
-  WHEN t IN ({_sql_list(BOND_SYMBOLS)}) THEN 'B'
-  WHEN t = '(' THEN 'O'
-  WHEN t = ')' THEN 'C'
-  WHEN t = '.' THEN 'D'
-  WHEN t RLIKE '^(%[0-9][0-9]|[0-9])$' THEN 'R'
-  ELSE 'X' END"""
+def _sql_map(pairs) -> str:
+    """A constant map: one look-up takes the place of a test for each key."""
+    return f"map({', '.join(f'{_sql_str(k)}, {v}' for k, v in pairs)})"
+
+
+# Common tokens first: a look-up compares keys in order.
+_SHORT = [*"cC", *"12()ON=n", *ORGANIC, *BOND_SYMBOLS, *"()", ".", *"0123456789"]
+_KINDS = {"(": "O", ")": "C", ".": "D"} | dict.fromkeys(ORGANIC, "A") | dict.fromkeys(BOND_SYMBOLS, "B") | dict.fromkeys("0123456789", "R")
+_KIND = (f"coalesce(try_element_at({_sql_map((t, _sql_str(_KINDS[t])) for t in dict.fromkeys(_SHORT))}, t), "
+         "IF(length(t) = 1, 'X', IF(substr(t, 1, 1) = '[', 'A', 'R')))")
 
 # The fold. State: n atoms so far; p current atom (0 = none); st branch stack;
 # b pending bond symbol; l kind of the last token; rl open ring labels (with the
@@ -71,39 +72,38 @@ _INIT = """named_struct(
   'bd', cast(array() as array<struct<a:int,b:int,s:string,c:boolean,w:boolean,pa:int,pb:int>>),
   'par', cast(array() as array<int>), 'cm', cast(array() as array<int>), 'e', false)"""
 
-_OPEN = "filter(s.rl, r -> r.l = k.t)"
-_HIT = f"get({_OPEN}, 0)"
-
-_STEP = f"""(s, k) -> named_struct(
-  'n', s.n + IF(k.k = 'A', 1, 0),
-  'p', CASE k.k WHEN 'A' THEN s.n + 1 WHEN 'C' THEN coalesce(get(s.st, size(s.st) - 1), 0)
-                WHEN 'D' THEN 0 ELSE s.p END,
-  'st', CASE k.k WHEN 'O' THEN concat(s.st, array(s.p))
-                 WHEN 'C' THEN slice(s.st, 1, greatest(size(s.st) - 1, 0)) ELSE s.st END,
-  'b', CASE k.k WHEN 'B' THEN k.t ELSE '' END, 'l', k.k,
-  'rl', CASE WHEN k.k <> 'R' OR s.p = 0 THEN s.rl
-             WHEN size({_OPEN}) > 0 THEN filter(s.rl, r -> r.l <> k.t)
-             ELSE concat(s.rl, array(named_struct('l', k.t, 'a', s.p, 's', s.b, 'q', k.i))) END,
-  'bd', CASE WHEN k.k = 'A' AND s.p > 0
-               THEN concat(s.bd, array(named_struct('a', s.p, 'b', s.n + 1, 's', s.b, 'c', false, 'w', false, 'pa', k.i, 'pb', -1)))
-             WHEN k.k = 'R' AND s.p > 0 AND size({_OPEN}) > 0
-               THEN concat(s.bd, array(named_struct('a', {_HIT}.a, 'b', s.p,
-                    's', IF({_HIT}.s <> '', {_HIT}.s, s.b), 'c', true, 'w', {_HIT}.s = '', 'pa', {_HIT}.q, 'pb', k.i)))
-             ELSE s.bd END,
-  'par', IF(k.k = 'A', concat(s.par, array(s.p)), s.par),
-  'cm', CASE WHEN k.k = 'A' THEN concat(s.cm, array(IF(s.p > 0, s.cm[s.p - 1], s.n + 1)))
-             WHEN k.k = 'R' AND s.p > 0 AND size({_OPEN}) > 0
-               THEN transform(s.cm, x -> IF(x = s.cm[{_HIT}.a - 1], s.cm[s.p - 1], x))
-             ELSE s.cm END,
-  'e', s.e OR CASE k.k
-      WHEN 'B' THEN s.p = 0 OR s.b <> ''
-      WHEN 'O' THEN s.p = 0 OR s.b <> ''
-      WHEN 'C' THEN size(s.st) = 0 OR s.b <> '' OR s.l = 'O'
-      WHEN 'D' THEN s.p = 0 OR s.b <> ''
-      WHEN 'R' THEN s.p = 0 OR (size({_OPEN}) > 0 AND ({_HIT}.a = s.p OR
-                    exists(s.bd, x -> x.a = least({_HIT}.a, s.p) AND x.b = greatest({_HIT}.a, s.p))))
-      WHEN 'X' THEN true
-      ELSE false END)"""
+
+def _state(**new: str) -> str:
+    """The state after a token: fields that it does not change are handed on."""
+    fields = {f: f"s.{f}" for f in ("n", "p", "st", "b", "l", "rl", "bd", "par", "cm", "e")} | {"b": "''", "l": "k.k"} | new
+    return f"named_struct({', '.join(f'{_sql_str(f)}, {v}' for f, v in fields.items())})"
+
+
+def _step(tree: bool) -> str:
+    """One branch per kind of token, the most common first, so that a token costs only what it changes."""
+    unready = "s.e OR s.p = 0 OR s.b <> ''"
+    atom = {"n": "s.n + 1", "p": "s.n + 1",
+            "bd": ("IF(s.p > 0, concat(s.bd, array(named_struct('a', s.p, 'b', s.n + 1, 's', s.b, 'c', false, 'w', false, "
+                   "'pa', k.i, 'pb', -1))), s.bd)")}
+    opened = {"rl": "concat(s.rl, array(named_struct('l', k.t, 'a', s.p, 's', s.b, 'q', k.i)))"}
+    closed = {"rl": "filter(s.rl, r -> r.l <> k.t)",
+              "bd": ("concat(s.bd, array(named_struct('a', o.a, 'b', s.p, 's', IF(o.s <> '', o.s, s.b), 'c', true, "
+                     "'w', o.s = '', 'pa', o.q, 'pb', k.i)))"),
+              "e": "s.e OR o.a = s.p OR exists(s.bd, x -> x.a = least(o.a, s.p) AND x.b = greatest(o.a, s.p))"}
+    if tree:
+        atom |= {"par": "concat(s.par, array(s.p))", "cm": "concat(s.cm, array(IF(s.p > 0, s.cm[s.p - 1], s.n + 1)))"}
+        closed |= {"cm": "transform(s.cm, x -> IF(x = s.cm[o.a - 1], s.cm[s.p - 1], x))"}
+    ring = (f"IF(s.p = 0, {_state(e='true')}, transform(array(get(filter(s.rl, r -> r.l = k.t), 0)), "
+            f"o -> IF(o IS NULL, {_state(**opened)}, {_state(**closed)}))[0])")
+    return f"""(s, k) -> CASE k.k
+      WHEN 'A' THEN {_state(**atom)}
+      WHEN 'R' THEN {ring}
+      WHEN 'O' THEN {_state(st="concat(s.st, array(s.p))", e=unready)}
+      WHEN 'C' THEN {_state(p="coalesce(get(s.st, size(s.st) - 1), 0)", st="slice(s.st, 1, greatest(size(s.st) - 1, 0))",
+                            e="s.e OR size(s.st) = 0 OR s.b <> '' OR s.l = 'O'")}
+      WHEN 'B' THEN {_state(b="k.t", e=unready)}
+      WHEN 'D' THEN {_state(p="0", e=unready)}
+      ELSE {_state(e="true")} END"""
 
 
 def tokens_sql(text_sql: str) -> str:
@@ -112,9 +112,12 @@ def tokens_sql(text_sql: str) -> str:
             f"(t, i) -> named_struct('t', t, 'k', {_KIND}, 'i', CAST(i AS INT)))")
 
 
-def fold_sql(tokens_col: str) -> str:
-    """SQL for the parse of a token array: n, bd (bonds), par (parents), cm (components), ok."""
-    return f"""aggregate({tokens_col}, {_INIT}, {_STEP},
+def fold_sql(tokens_col: str, tree: bool = True) -> str:
+    """SQL for the parse of a token array: n, bd (bonds), par (parents), cm (components), ok.
+
+    Parents and components are left empty without `tree`.
+    """
+    return f"""aggregate({tokens_col}, {_INIT}, {_step(tree)},
       s -> named_struct('n', s.n, 'bd', s.bd, 'par', s.par, 'cm', s.cm,
                         'ok', NOT (s.e OR size(s.st) > 0 OR size(s.rl) > 0 OR s.b <> '' OR s.n = 0)))"""
 
@@ -136,11 +139,13 @@ def _atom_sql(t: str) -> str:
       'hb', CASE WHEN {hgrp} = '' THEN 0 WHEN {hgrp} = 'H' THEN 1 ELSE try_cast(substr({hgrp}, 2) AS INT) END,
       'chg', CASE {chg} WHEN '' THEN 0 WHEN '+' THEN 1 WHEN '-' THEN -1 WHEN '++' THEN 2 WHEN '--' THEN -2
                   ELSE try_cast({chg} AS INT) END)"""
-    organic = (f"named_struct('br', false, 'okb', true, 'sym', {t}, "
-               f"'el', concat(upper(substr({t}, 1, 1)), substr({t}, 2)), "
-               f"'ar', substr({t}, 1, 1) IN ('b', 'c', 'n', 'o', 'p', 's'), 'iso', 0, 'chi', 0, "
-               "'hb', CAST(NULL AS INT), 'chg', 0)")
-    return f"IF(substr({t}, 1, 1) = '[', {bracket}, {organic})"
+    return f"coalesce(try_element_at({_ORGANIC_ATOMS}, {t}), {bracket})"
+
+
+_ORGANIC_ATOMS = _sql_map(
+    (t, f"named_struct('br', false, 'okb', true, 'sym', '{t}', 'el', '{t.capitalize()}', 'ar', {str(t.islower()).lower()}, "
+        "'iso', 0, 'chi', 0, 'hb', CAST(NULL AS INT), 'chg', 0)")
+    for t in dict.fromkeys([*"cCONn", *ORGANIC]))
 
 
 def atoms_sql(tokens_col: str) -> str:
@@ -161,11 +166,21 @@ def _valences_sql(el: str) -> str:
     return f"CASE {el} {cases} ELSE cast(array() as array<int>) END"
 
 
+def count_ends(ends: str, n: str) -> str:
+    """How often each of the atoms 1 to `n` occurs in the array `ends`.
+
+    The numbers 1 to n + 1 join the array, which is sorted: an atom's entries lie
+    between the first place of its number and that of the next.
+    """
+    return (f"transform(array(sort_array(concat({ends}, sequence(1, {n} + 1)))), e -> transform(slice(sequence(1, {n} + 1), 1, {n}), "
+            "i -> CAST(array_position(e, i + 1) - array_position(e, i) AS INT) - 1))[0]")
+
+
 def valence_sums_sql(atoms_col: str, bonds_col: str) -> str:
     """Per atom the sum of its bond orders (single 1, double 2, triple 3, aromatic 1)."""
-    w = f"CASE {bond_order_sql('b', atoms_col)} WHEN 2 THEN 2 WHEN 3 THEN 3 ELSE 1 END"
-    return (f"aggregate({bonds_col}, array_repeat(0, size({atoms_col})), (acc, b) -> "
-            f"transform(acc, (x, j) -> x + IF(j + 1 = b.a OR j + 1 = b.b, {w}, 0)))")
+    ends = (f"flatten(transform({bonds_col}, b -> CASE b.s WHEN '=' THEN array(b.a, b.b, b.a, b.b) "
+            "WHEN '#' THEN array(b.a, b.b, b.a, b.b, b.a, b.b) ELSE array(b.a, b.b) END))")
+    return count_ends(ends, f"size({atoms_col})")
 
 
 def hydrogens_sql(atoms_col: str, vsum_col: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ringdex.functions import smiles as S
 from ringdex.functions.chem import components
 
-PARSE_COLUMNS = ["_tk", "_g", "_at", "valid", "_bd", "_vs", "_hy"]
+PARSE_COLUMNS = ["_g", "_at", "valid", "_bd", "_vs", "_hy"]
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(max(n, df.sparkSession.sparkContext.defaultParallelism))
 
 
-def with_graph(df: DataFrame, text: str, hydrogens: bool = True) -> DataFrame:
+def with_graph(df: DataFrame, text: str, hydrogens: bool = True, tree: bool = False) -> DataFrame:
     """Add the parse of SMILES column `text`.
 
     valid: the text is well-formed SMILES (every character part of a token,
@@ -49,14 +49,15 @@ def with_graph(df: DataFrame, text: str, hydrogens: bool = True) -> DataFrame:
     well-formed with a real element).
     _at: atoms; _bd: bonds (a < b, order, direction, closure); _hy: hydrogens,
     computed only when `hydrogens` (they need a bond-order sum per atom).
+    _g holds parents and components only with `tree`; `with_rings` needs them.
     """
     bond = ("named_struct('a', least(b.a, b.b), 'b', greatest(b.a, b.b), "
             f"'order', {S.bond_order_sql('b', '_at')}, "
             "'dir', CASE b.s WHEN '/' THEN 1 WHEN '\\\\' THEN 2 ELSE 0 END, 'back', b.w, 'c', b.c, "
             "'first', b.a, 'second', b.b, 'pa', IF(b.a < b.b, b.pa, b.pb), 'pb', IF(b.a < b.b, b.pb, b.pa))")
     parsed = settle(df.withColumn("_tk", F.expr(S.tokens_sql(f"`{text}`")))
-                    .withColumn("_g", F.expr(S.fold_sql("_tk")))
-                    .withColumn("_at", F.expr(S.atoms_sql("_tk"))))
+                    .withColumn("_g", F.expr(S.fold_sql("_tk", tree)))
+                    .withColumn("_at", F.expr(S.atoms_sql("_tk"))).drop("_tk"))
     bonded = (parsed
               .withColumn("valid", F.col(text).isNotNull() & F.expr("_g.ok AND forall(_at, a -> a.okb)"))
               .withColumn("_bd", F.when(F.col("valid"), F.expr(f"transform(_g.bd, b -> {bond})"))))
@@ -92,10 +93,10 @@ def validity(registry: DataFrame) -> DataFrame:
     return valid.select("sample_id", "smiles_iso", validity_status("smiles_iso").alias("status"))
 
 
-def distinct_valid(registry: DataFrame, hydrogens: bool = True) -> DataFrame:
+def distinct_valid(registry: DataFrame, hydrogens: bool = True, tree: bool = False) -> DataFrame:
     """Distinct non-null structure texts that parse, with their parse columns."""
     texts = registry.where(F.col("smiles_iso").isNotNull()).select("smiles_iso").distinct()
-    return with_graph(spread(texts), "smiles_iso", hydrogens).where("valid")
+    return with_graph(spread(texts), "smiles_iso", hydrogens, tree).where("valid")
 
 
 def atom_rows(registry: DataFrame) -> DataFrame:
@@ -139,34 +140,32 @@ def formulas(registry: DataFrame) -> DataFrame:
 
 
 def with_rings(df: DataFrame) -> DataFrame:
-    """Add ring perception to a parsed frame.
-
-    _end[c]: last atom of the writing-tree subtree under atom c (a contiguous
-    range in writing order). A tree bond into c lies on a cycle exactly when a
-    ring closure has one end inside c's subtree and one outside; closures are
-    ring bonds. Where closures join parts written apart (`C1.C1`), a bond lies
-    on a cycle if its ends stay connected without it. _rs labels atoms by ring
-    system (ring bonds sharing atoms).
+    """Add ring perception to a frame parsed with `tree`.
+
+    A ring closure makes a cycle with the path between its ends in the writing
+    tree. Atoms are numbered from the root down, so the end with the higher number
+    steps to its parent until both ends meet; _up holds the atoms that were left,
+    whose bonds upwards lie on the cycle. Where closures join parts written apart
+    (`C1.C1`), a bond lies on a cycle if its ends stay connected without it. _rs
+    labels atoms by ring system (ring bonds sharing atoms).
     """
-    end = ("transform(_g.par, (p, i) -> IF(i + 1 >= _g.n, _g.n, coalesce(array_min(filter(sequence(i + 2, _g.n), "
-           "j -> _g.par[j - 1] < i + 1)) - 1, _g.n)))")
-    ring = ("transform(_bd, b -> b.c OR exists(filter(_bd, x -> x.c), x -> "
-            "((x.a BETWEEN b.second AND _end[b.second - 1]) <> (x.b BETWEEN b.second AND _end[b.second - 1]))))")
+    walk = ("aggregate(sequence(1, _g.n), named_struct('u', x.a, 'v', x.b, 'm', CAST(array() AS array<int>)), (s, k) -> "
+            "IF(s.u = s.v, s, named_struct('u', least(s.u, s.v), 'v', _g.par[greatest(s.u, s.v) - 1], "
+            "'m', concat(s.m, array(greatest(s.u, s.v))))), s -> s.m)")
     joined = "size(filter(_g.par, p -> p = 0)) > size(array_distinct(_g.cm))"
     without = components("_at", "filter(_bd, (y, j) -> j <> i)")
-    ring = (f"IF({joined}, transform(_bd, (b, i) -> transform(array({without}), "
-            f"lab -> lab[b.a - 1] = lab[b.b - 1])[0]), {ring})")
-    systems = ("aggregate(filter(_bd, (b, i) -> _rb[i]), sequence(1, greatest(_g.n, 1)), (lab, b) -> "
-               "IF(lab[b.a - 1] = lab[b.b - 1], lab, transform(lab, x -> IF(x = lab[b.b - 1], lab[b.a - 1], x))))")
+    up = f"IF({joined}, array(), array_distinct(flatten(transform(filter(_bd, x -> x.c), x -> {walk}))))"
+    ring = (f"IF({joined}, transform(_bd, (b, i) -> transform(array({without}), lab -> lab[b.a - 1] = lab[b.b - 1])[0]), "
+            "transform(_bd, b -> b.c OR array_contains(_up, b.second)))")
+    systems = components("_at", "filter(_bd, (b, i) -> _rb[i])")
     ring_atoms = "array_distinct(flatten(transform(filter(_bd, (b, i) -> _rb[i]), b -> array(b.a, b.b))))"
-    ends = settle(df.withColumn("_end", F.expr(end)))
-    rings = settle(ends.withColumn("_rb", F.expr(ring)))
+    rings = settle(settle(df.withColumn("_up", F.expr(up))).withColumn("_rb", F.expr(ring)))
     return rings.withColumn("_rs", F.expr(systems)).withColumn("_ra", F.expr(ring_atoms))
 
 
 def sizes(registry: DataFrame) -> DataFrame:
     """Size and shape counts per distinct valid structure text."""
-    g = with_rings(distinct_valid(registry, hydrogens=False))
+    g = with_rings(distinct_valid(registry, hydrogens=False, tree=True))
     n_bonds = F.size("_bd")
     comps = F.size(F.array_distinct("_g.cm"))
     return g.select(

@@ -60,7 +60,7 @@ def search_graphs(structures: DataFrame) -> DataFrame:
     of six whose bonds alternate between single and double.
     """
     kind = f"IF(b.order = {AROMATIC} AND NOT _rb[i], {SINGLE}, b.order)"
-    graphs = with_rings(distinct_valid(structures, hydrogens=False)).select(
+    graphs = with_rings(distinct_valid(structures, hydrogens=False, tree=True)).select(
         "smiles_iso", F.expr("transform(_at, a -> concat(a.el, ' ', a.chg))").alias("atoms"),
         F.expr(f"transform(_bd, (b, i) -> named_struct('a', b.a, 'b', b.b, 'kind', {kind}))").alias("bonds"),
         F.expr(f"size(filter(_bd, (b, i) -> _rb[i] AND b.order = {DOUBLE})) > 2").alias("_kekule"))
