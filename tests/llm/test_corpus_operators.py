@@ -348,6 +348,16 @@ def test_quality_learns_every_language_and_measures_its_distance(spark):
         assert r.kept == (not r.base_failed and sum(want.values()) / 2 <= quality.MAX_DISTANCE)
 
 
+def test_quality_references_count_every_labelled_document(spark):
+    # Every other text holds one word, the rest another; each third one is in capitals.
+    text = "repeat(IF(id % 3 = 0, upper(word), word), 60)"
+    docs = spark.range(9000).selectExpr("id", "IF(id % 2 = 0, 'kalo ', 'mira ') AS word").selectExpr("id AS doc_id", f"{text} AS text", "'aa' AS lang")
+    references = quality.learn_references(docs)
+    assert references.words == ["kalo", "mira"]
+    assert references.shares["aa"]["common"] == pytest.approx([0.5, 0.5, 0], abs=1e-9)
+    assert references.shares["aa"]["classes"][:3] == pytest.approx([0.8 * 2 / 3, 0.2, 0.8 / 3], abs=1e-9)
+
+
 def test_filters_leave_clashing_columns_alone(docs):
     clashing = ["_q", "_id", "_text", "_found", "_r", "_key", "_bytes", "_sha", "_change", "_group", "row", "place", "words", "a.b"]
     plain_docs = docs.select("doc_id", "text", "lang", "n_chars")
