@@ -2,41 +2,71 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringdex.functions import chem as C
-from ringdex.operators.graph import distinct_valid, formula_sql, settle
-from ringdex.operators.structures import analyze
+from ringdex.functions.graphs import CODES, Graphs
+from ringdex.functions.reader import graphs, read
+from ringdex.functions.smiles import ELEMENTS
+from ringdex.operators.arrays import map_pieces
+from ringdex.operators.graph import distinct_texts
+
+H = CODES["H"]
+
+
+@lru_cache(1 << 14)
+def hill_formula(counts: tuple[tuple[int, int], ...]) -> str:
+    """Formula in Hill order of (element code, count) pairs."""
+    found = {ELEMENTS[el]: n for el, n in counts if n}
+    first = [el for el in ("C", "H") if el in found] if "C" in found else []
+    return "".join(el if found[el] == 1 else f"{el}{found[el]}" for el in [*first, *sorted(found.keys() - set(first))])
+
+
+def scaffold_atoms(g: Graphs) -> np.ndarray:
+    """Atoms on cycles, on paths between cycles, and those that hang on these by a double bond alone."""
+    heavy, component, system = g.atoms["el"] != H, g.components(), g.rings()[1]
+    size = np.bincount(component, heavy, len(component))[component]
+    most = np.zeros(len(g.n))
+    np.maximum.at(most, g.of, size)
+    core = g.prune(heavy & (size == most[g.of]), system >= 0)
+    a, b, double = g.bonds["a"], g.bonds["b"], g.bonds["o"] == 2
+    held = np.zeros(len(core), bool)
+    held[a[double & core[b]]] = held[b[double & core[a]]] = True
+    return core | (held & heavy & (g.near(heavy) == 1))
 
 
 def substituents(registry: DataFrame) -> DataFrame:
     """One row per group: smiles_iso, scaffold_atom, substituent_atom, atoms, formula.
 
-    The scaffold holds all atoms on cycles, those on paths between cycles, and
-    atoms that hang on these by a double bond alone. Only the component with most
-    heavy atoms counts, or each of several. Atoms are numbered as written; the
-    bond that is cut adds no hydrogen. Everything happens inside the structure's row.
+    Only the component with most heavy atoms counts, or each of several. Atoms are
+    numbered as written; the bond that is cut adds no hydrogen, and hydrogens
+    written out belong to the group of their neighbour.
     """
-    g = analyze(distinct_valid(registry).select("smiles_iso", "_at", "_bd", "_hy"), "_at", "_bd", "T")
-    heavy = "_at[j - 1].el <> 'H'"
-    sizes = f"transform(TCM, c -> size(filter(sequence(1, size(_at)), j -> TCM[j - 1] = c AND {heavy})))"
-    g = settle(g.withColumn("_n", F.expr(sizes)).withColumn("_hn", F.expr(f"transform(TN, n -> filter(n, j -> {heavy}))")))
-    start = "transform(_at, (a, i) -> a.el <> 'H' AND _n[i] = array_max(_n))"
-    prune = (f"aggregate(sequence(1, size(_at)), named_struct('k', {start}, 'd', false), (s, step) -> IF(s.d, s, "
-             "transform(array(transform(s.k, (k, i) -> k AND (TRS[i] > 0 OR size(filter(_hn[i], j -> s.k[j - 1])) >= 2))), "
-             "k -> named_struct('k', k, 'd', k = s.k))[0]), s -> s.k)")
-    g = settle(g.withColumn("_core", F.expr(prune)))
-    hanging = ("transform(_core, (k, i) -> k OR (_at[i].el <> 'H' AND size(_hn[i]) = 1 AND exists(_bd, x -> x.order = 2 AND "
-               "((x.a = i + 1 AND _core[x.b - 1]) OR (x.b = i + 1 AND _core[x.a - 1])))))")
-    g = settle(g.where("exists(_core, k -> k)").withColumn("_sc", F.expr(hanging)))
-    # Hydrogens written out belong to the group of their neighbour.
-    g = settle(g.withColumn("_gr", F.expr(C.components("_at", "filter(_bd, x -> NOT _sc[x.a - 1] AND NOT _sc[x.b - 1])"))))
-    cut = ("transform(filter(_bd, x -> _sc[x.a - 1] <> _sc[x.b - 1]), x -> "
-           "IF(_sc[x.a - 1], named_struct('s', x.a, 'g', x.b), named_struct('s', x.b, 'g', x.a)))")
-    rows = settle(g.withColumn("_cut", F.explode(F.expr(f"filter({cut}, c -> _at[c.g - 1].el <> 'H')"))))
-    inside = "_gr[i] = _gr[_cut.g - 1]"
-    groups = settle(rows.select("smiles_iso", "_cut", F.expr(f"transform(filter(_at, (a, i) -> {inside}), a -> a.el)").alias("_el"),
-                                F.expr(f"filter(_hy, (h, i) -> {inside})").alias("_hy")))
-    return groups.select("smiles_iso", F.col("_cut.s").cast("int").alias("scaffold_atom"), F.col("_cut.g").cast("int").alias("substituent_atom"),
-                         F.expr("size(filter(_el, e -> e <> 'H'))").cast("int").alias("atoms"), F.expr(formula_sql()).alias("formula"))
+    def step(piece: pa.RecordBatch) -> dict:
+        g = graphs(*read(piece.column(0).to_pylist())[1:])
+        scaffold, el, a, b = scaffold_atoms(g), g.atoms["el"], g.bonds["a"], g.bonds["b"]
+        group = g.components(~scaffold[a] & ~scaffold[b])
+        cut = scaffold[a] != scaffold[b]
+        inner, outer = np.where(scaffold[a], a, b)[cut], np.where(scaffold[a], b, a)[cut]
+        inner, outer = inner[el[outer] != H], outer[el[outer] != H]
+        kinds, n = np.unique(group[~scaffold] * len(ELEMENTS) + el[~scaffold], return_counts=True)
+        hydrogens = np.bincount(group, g.atoms["h"], len(group)).astype(np.int64)
+        counts = {top: [] for top in group[outer].tolist()}
+        for kind, several in zip(kinds.tolist(), n.tolist()):
+            if kind // len(ELEMENTS) in counts:
+                counts[kind // len(ELEMENTS)].append((kind % len(ELEMENTS), several))
+        sizes, formulas = {}, {}
+        for top, found in counts.items():
+            heavy = [(el, several) for el, several in found if el != H]
+            sizes[top] = sum(several for _, several in heavy)
+            formulas[top] = hill_formula((*heavy, (H, int(hydrogens[top]) + dict(found).get(H, 0))))
+        tops, start = group[outer].tolist(), g.start[g.of[outer]] - 1
+        return {"smiles_iso": piece.column(0).take(pa.array(g.of[outer])), "scaffold_atom": pa.array(inner - start, pa.int32()),
+                "substituent_atom": pa.array(outer - start, pa.int32()), "atoms": pa.array([sizes[t] for t in tops], pa.int32()),
+                "formula": pa.array([formulas[t] for t in tops], pa.string())}
+    return map_pieces(distinct_texts(registry).select("smiles_iso", F.col("smiles_iso").alias("_sized")), step,
+                      "smiles_iso string, scaffold_atom int, substituent_atom int, atoms int, formula string")
