@@ -26,6 +26,32 @@ def test_keys_do_not_depend_on_the_batch():
         assert all(alone[k][0] == together[k][i] for k in together)
 
 
+def test_refining_equals_plain_python():
+    texts = ["C" + "(C)" * 7 + "(N)" * 5, "CC(C)(CO)C1CC1CC", "C" * 40, "C", "C1CC1C(C1CC1)(C1CC1)C1CC1"]
+    g = graphs(*read(texts)[1:])
+    want = []
+    for s, n in zip(g.start.tolist(), g.n.tolist()):
+        beside = [g.dst[g.first[i]:g.first[i] + g.degree[i]].tolist() for i in range(s, s + n)]
+        labels, more = dict(enumerate(G.hash_int(g.atoms["el"])[s:s + n], s)), True
+        while more and len(set(labels.values())) < n:
+            new = {}
+            for i, near in enumerate(beside, s):
+                new[i] = G.hash_long(labels[i].view(np.int64))[0]
+                for label in sorted(labels[j].view(np.int64) for j in near):
+                    new[i] = G.hash_long(label, np.array([new[i]]))[0]
+            more = len(set(new.values())) > len(set(labels.values()))
+            labels = new if more else labels
+        want += labels.values()
+    assert g.refine(G.hash_int(g.atoms["el"])).tolist() == want
+
+
+def test_a_round_hashes_each_place_among_the_neighbours_once(monkeypatch):
+    g, calls, plain = graphs(*read(["C" * 300 + "O"])[1:]), [], G.hash_long
+    monkeypatch.setattr(G, "hash_long", lambda *columns: calls.append(1) or plain(*columns))
+    g.refine(G.hash_int(g.degree))
+    assert len(calls) <= 3 * 152  # own label and up to two neighbours; half the chain's length in rounds
+
+
 def test_graphs_survive_rows():
     g = graphs(*read(TEXTS)[1:])
     atoms, bonds = arrays.to_rows(g)
