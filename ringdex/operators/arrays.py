@@ -15,17 +15,23 @@ from ringdex.functions.smiles import ELEMENTS
 STEP_SIZE = 1 << 18  # atoms, or letters of text, that a step holds at a time
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, some at a time: as many as the texts or arrays of the second column allow."""
+    for batch in batches:
+        sized = batch.column(1)
+        sizes = pc.list_value_length(sized) if pa.types.is_list(sized.type) else pc.utf8_length(sized)
+        ends, start = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + STEP_SIZE, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def map_pieces(df: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply `step` to the rows of `df`, some at a time: as many as the texts or arrays of the second column allow."""
+    """Apply `step` to the pieces of `df`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sized = batch.column(1)
-            sizes = pc.list_value_length(sized) if pa.types.is_list(sized.type) else pc.utf8_length(sized)
-            ends, start = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
-            while start < batch.num_rows:
-                stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + STEP_SIZE, "right")))
-                yield pa.RecordBatch.from_pydict(step(batch.slice(start, stop - start)))
-                start = stop
+        for piece in pieces(batches):
+            yield pa.RecordBatch.from_pydict(step(piece))
     return df.mapInArrow(run, schema)
 
 

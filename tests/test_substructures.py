@@ -3,6 +3,8 @@
 import pytest
 
 from ringdex import jobs
+from ringdex.functions.reader import graphs, read
+from ringdex.operators import substructures as sub
 from ringdex.operators.substructures import substructures
 from ringdex.sources.tables import read_table
 from tests import brute
@@ -85,3 +87,11 @@ def test_spellings_and_odd_texts(spark):
     assert {(r.query, r.smiles_iso): r.matches for r in got.collect()} == expected(set(texts), queries)
     with pytest.raises(ValueError, match="not valid"):
         substructures(spark.createDataFrame([("C",)], "smiles_iso string"), ["C("])
+
+
+def test_many_matches_are_followed_up_in_parts(monkeypatch):
+    monkeypatch.setattr(sub, "STEP_ROWS", 50)
+    query, star = "CC(C)(C)C", "C" + "(C)" * 12 + "C"
+    g = graphs(*read([star, "CCO"])[1:])
+    parts = list(sub.find_atoms(g, *sub.typed(g), *sub.read_query(query)[1:]))
+    assert max(len(p) for p in parts) <= 50 and len({frozenset(row) for p in parts for row in p.tolist()}) == count(graph(query), graph(star))
