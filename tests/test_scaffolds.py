@@ -86,6 +86,14 @@ def test_sets_grown_as_rows_are_the_same(spark, fragments):
     assert sorted(map(tuple, grown.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
 
 
+def test_fragments_without_the_keys_of_their_structures(spark):
+    rows = spark.createDataFrame([(t, str(i)) for i, t in enumerate(TEXTS)], "STRUCTURE string, STRUC_ID string")
+    graphs = indexing.parsed_texts(rows).where("parsed")
+    keyed, plain = (indexing.with_fragments(graphs, keyed=keyed) for keyed in (True, False))
+    assert set(keyed.columns) - set(plain.columns) == {*indexing.HASHES, "std_ok"}
+    assert sorted(plain.select("_text", "fragments").collect()) == sorted(keyed.select("_text", "fragments").collect())
+
+
 def test_extensions_by_one_system(fragments):
     key = {(r.STRUCTURE, frozenset(r.parent_atoms)): r.fragment_key for r in fragments.collect()}
     want = defaultdict(set)
